@@ -29,7 +29,8 @@ def md5_bucket(n_buckets: int, *cols: Column) -> Column:
 def mysql_bucket_sql(n_buckets: int, quoted_cols: list[str]) -> str:
     """The same bucket computed inside MySQL, for a pushed-down split predicate."""
     key = f"CONCAT({', '.join(quoted_cols)})" if len(quoted_cols) > 1 else quoted_cols[0]
-    return f"MOD(CONV(SUBSTRING(MD5({key}), 1, {HEX_DIGITS}), 16, 10), {n_buckets})"
+    # CAST to UNSIGNED keeps the 60-bit value exact; a bare string would go through DOUBLE.
+    return f"MOD(CAST(CONV(SUBSTRING(MD5({key}), 1, {HEX_DIGITS}), 16, 10) AS UNSIGNED), {n_buckets})"
 
 
 def oracle_bucket_sql(n_buckets: int, quoted_cols: list[str]) -> str:
