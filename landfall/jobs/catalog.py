@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.operators import drift
+from landfall.plans import audit
+from landfall.plans.entry import plan_registry
+from landfall.session import scratch_database
+from landfall.sinks.catalog import create_like
 from landfall.sources.files import read_table
 
 # Datasources whose DATE columns carry a time of day and are read as TIMESTAMP.
@@ -178,3 +182,45 @@ def split_strategy_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each ingest task's source would be read in parallel, from its primary key."""
     return drift.split_strategy_plan(read_table(spark, data_dir, "ingest_task"), _meta(spark, data_dir),
                                      read_table(spark, data_dir, "key_constraint"))
+
+SCHEMA_DRIFT_AUDIT_SQL = f"""
+WITH sev AS ({DRIFT_SEVERITY_SQL}),
+f AS (
+  SELECT task_id AS batch_task_id, level AS nl,
+         CASE WHEN level = 0 THEN 'DANGER' ELSE 'WARN' END || ' ' || concat_ws('; ',
+           CASE WHEN len(source_unmatched) > 0 THEN 'source unmatched: ' || array_to_string(source_unmatched, ', ') END,
+           CASE WHEN len(landing_unmatched) > 0 THEN 'landing unmatched: ' || array_to_string(landing_unmatched, ', ') END)
+           AS nmsg
+  FROM sev),
+cm AS (SELECT DISTINCT ON (task_id, side, ordinal) * FROM column_meta),
+assessed AS (
+  SELECT task_id FROM cm GROUP BY task_id
+  HAVING count(*) FILTER (WHERE side = 'source') > 0 AND count(*) FILTER (WHERE side = 'landing') > 0),
+clean AS (SELECT task_id FROM assessed WHERE task_id NOT IN (SELECT batch_task_id FROM f)),
+sa AS (SELECT * FROM alert WHERE type = 'SCHEMA_NOT_MATCH'),
+kept AS (
+  SELECT sa.id, CAST(CASE WHEN f.nl < sa.level THEN f.nl ELSE sa.level END AS TINYINT) AS level, sa.type,
+         sa.batch_task_id, CASE WHEN f.nl < sa.level THEN f.nmsg ELSE sa.msg END AS msg
+  FROM sa LEFT JOIN f ON f.batch_task_id = sa.batch_task_id
+  WHERE sa.batch_task_id NOT IN (SELECT task_id FROM clean)),
+fresh AS (SELECT * FROM f WHERE batch_task_id NOT IN (SELECT batch_task_id FROM sa)),
+base AS (SELECT coalesce((SELECT max(id) FROM alert), 0) + 1 - (SELECT min(batch_task_id) FROM fresh) AS b)
+SELECT * FROM alert WHERE type <> 'SCHEMA_NOT_MATCH' OR type IS NULL
+UNION ALL SELECT * FROM kept
+UNION ALL
+SELECT base.b + fresh.batch_task_id, CAST(fresh.nl AS TINYINT), 'SCHEMA_NOT_MATCH', fresh.batch_task_id, fresh.nmsg
+FROM fresh, base
+"""
+
+
+def schema_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assess every task's drift and merge the findings into a copy of the open alerts; returns it."""
+    db = scratch_database(spark, "drift_audit")
+    table = f"`{db}`.`alert`"
+    create_like(spark, read_table(spark, data_dir, "alert"), table)
+    return audit.schema_drift_audit(spark, table, _meta(spark, data_dir))
+
+
+def ingest_task_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry run of the ingest entry point for every registered task: which load each would run."""
+    return plan_registry(read_table(spark, data_dir, "ingest_task"), _meta(spark, data_dir))

@@ -26,6 +26,9 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
     "spark.ui.enabled": "false",
+    # Listing a partitioned landing table launches one task per partition folder
+    # by default; a bounded fan-out keeps listing cheap for daily partitions.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 

@@ -2,7 +2,8 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
+
+from landfall.session import build_session
 
 
 def _data_root() -> str:
@@ -32,16 +33,12 @@ def odd_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = (SparkSession.builder.master("local[8]").appName("landfall-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.sources.partitionOverwriteMode", "static")
-               .config("spark.ui.enabled", "false")
-               .config("spark.driver.memory", "6g")
-               .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
-               .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
-               .getOrCreate())
+    session = build_session(master="local[8]", app_name="landfall-tests", shuffle_partitions=8, extra_conf={
+        "spark.driver.memory": "6g",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+        "spark.sql.warehouse.dir": os.path.join(work, "warehouse"),
+        "spark.checkpoint.dir": os.path.join(work, "checkpoints"),
+    })
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
