@@ -48,3 +48,20 @@ def day_text(value: str | dt.datetime | dt.date) -> str:
 def midnight_before(value: str | dt.datetime | dt.date) -> dt.datetime:
     """Midnight of the calendar day before ``value``'s day."""
     return as_datetime(as_date(value)) - dt.timedelta(days=1)
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def ntz_as_utc_instant(col: Column) -> Column:
+    """A TIMESTAMP_NTZ wall-clock value as the TIMESTAMP instant with the same UTC reading.
+
+    Structured Streaming's watermarks need instants; reading the wall clock as UTC
+    keeps hour windows on whole wall-clock hours whatever the session time zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col))
+
+
+def utc_instant_as_ntz(col: Column) -> Column:
+    """The inverse of :func:`ntz_as_utc_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.lit(_EPOCH).cast("timestamp_ntz"))

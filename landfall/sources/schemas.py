@@ -8,69 +8,153 @@ DECIMAL(12,2)).
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (ByteType, DataType, DecimalType, IntegerType, LongType, StringType,
+                               StructField, StructType, TimestampNTZType)
 
-# Source database tables.
-SRC_MEMBER = StructType.fromDDL(
-    "member_id BIGINT, member_no STRING, nick_name STRING, phone STRING, area_code STRING, "
-    "member_level INT, balance DECIMAL(12,2), status STRING, create_time TIMESTAMP_NTZ, "
-    "update_time TIMESTAMP_NTZ")
 
-SRC_TRADE = StructType.fromDDL(
-    "trade_id BIGINT, trade_no STRING, member_id BIGINT, area_code STRING, amount DECIMAL(12,2), "
-    "pay_channel STRING, status STRING, create_time TIMESTAMP_NTZ, remark STRING")
+def _schema(*fields: tuple[str, DataType]) -> StructType:
+    return StructType([StructField(name, dtype) for name, dtype in fields])
+
+
+# Source database tables.
+SRC_MEMBER = _schema(
+    ("member_id", LongType()),
+    ("member_no", StringType()),
+    ("nick_name", StringType()),
+    ("phone", StringType()),
+    ("area_code", StringType()),
+    ("member_level", IntegerType()),
+    ("balance", DecimalType(12, 2)),
+    ("status", StringType()),
+    ("create_time", TimestampNTZType()),
+    ("update_time", TimestampNTZType()))
+
+SRC_TRADE = _schema(
+    ("trade_id", LongType()),
+    ("trade_no", StringType()),
+    ("member_id", LongType()),
+    ("area_code", StringType()),
+    ("amount", DecimalType(12, 2)),
+    ("pay_channel", StringType()),
+    ("status", StringType()),
+    ("create_time", TimestampNTZType()),
+    ("remark", StringType()))
 
 # Warehouse landing table of the member source.
-ODS_MEMBER = StructType.fromDDL(
-    "member_id BIGINT, member_no STRING, nick_name STRING, phone STRING, area_code STRING, "
-    "member_level INT, balance DECIMAL(12,2), status STRING, create_time TIMESTAMP_NTZ, "
-    "update_time TIMESTAMP_NTZ, ods_date STRING")
+ODS_MEMBER = _schema(
+    ("member_id", LongType()),
+    ("member_no", StringType()),
+    ("nick_name", StringType()),
+    ("phone", StringType()),
+    ("area_code", StringType()),
+    ("member_level", IntegerType()),
+    ("balance", DecimalType(12, 2)),
+    ("status", StringType()),
+    ("create_time", TimestampNTZType()),
+    ("update_time", TimestampNTZType()),
+    ("ods_date", StringType()))
 
 # Export targets, with their own column spelling.
-TGT_MEMBER_PK = StructType.fromDDL(
-    "MEMBER_ID BIGINT, Nick_Name STRING, AREA_CODE STRING, BALANCE DECIMAL(12,2), "
-    "Member_Level INT, UPDATE_TIME TIMESTAMP_NTZ, SYNC_NOTE STRING")
-
-TGT_MEMBER_ANY = StructType.fromDDL(
-    "Member_Id BIGINT, NICK_NAME STRING, area_code STRING, Balance DECIMAL(12,2), STATUS STRING, "
-    "UPDATE_TIME TIMESTAMP_NTZ, NOTE STRING")
+TGT_MEMBER_PK = _schema(
+    ("MEMBER_ID", LongType()),
+    ("Nick_Name", StringType()),
+    ("AREA_CODE", StringType()),
+    ("BALANCE", DecimalType(12, 2)),
+    ("Member_Level", IntegerType()),
+    ("UPDATE_TIME", TimestampNTZType()),
+    ("SYNC_NOTE", StringType()))
+
+TGT_MEMBER_ANY = _schema(
+    ("Member_Id", LongType()),
+    ("NICK_NAME", StringType()),
+    ("area_code", StringType()),
+    ("Balance", DecimalType(12, 2)),
+    ("STATUS", StringType()),
+    ("UPDATE_TIME", TimestampNTZType()),
+    ("NOTE", StringType()))
 
 # Task registry.
-INGEST_TASK = StructType.fromDDL(
-    "id BIGINT, name STRING, datasource_id BIGINT, source_db STRING, source_table STRING, "
-    "mode STRING, sink_db STRING, sink_table STRING, time_column STRING")
-
-EXPORT_TASK = StructType.fromDDL(
-    "id BIGINT, name STRING, source_db STRING, source_table STRING, mode STRING, "
-    "datasource_id BIGINT, sink_db STRING, sink_table STRING, where_exp STRING, day_offset INT, "
-    "pks STRING")
+INGEST_TASK = _schema(
+    ("id", LongType()),
+    ("name", StringType()),
+    ("datasource_id", LongType()),
+    ("source_db", StringType()),
+    ("source_table", StringType()),
+    ("mode", StringType()),
+    ("sink_db", StringType()),
+    ("sink_table", StringType()),
+    ("time_column", StringType()))
+
+EXPORT_TASK = _schema(
+    ("id", LongType()),
+    ("name", StringType()),
+    ("source_db", StringType()),
+    ("source_table", StringType()),
+    ("mode", StringType()),
+    ("datasource_id", LongType()),
+    ("sink_db", StringType()),
+    ("sink_table", StringType()),
+    ("where_exp", StringType()),
+    ("day_offset", IntegerType()),
+    ("pks", StringType()))
 
 # Catalog inventory.
-COLUMN_META = StructType.fromDDL(
-    "task_id BIGINT, side STRING, db_name STRING, table_name STRING, ordinal INT, "
-    "column_name STRING, type_code INT, type_name STRING, comment STRING")
-
-KEY_CONSTRAINT = StructType.fromDDL(
-    "db_name STRING, table_name STRING, constraint_name STRING, constraint_type STRING, "
-    "column_name STRING, position INT")
+COLUMN_META = _schema(
+    ("task_id", LongType()),
+    ("side", StringType()),
+    ("db_name", StringType()),
+    ("table_name", StringType()),
+    ("ordinal", IntegerType()),
+    ("column_name", StringType()),
+    ("type_code", IntegerType()),
+    ("type_name", StringType()),
+    ("comment", StringType()))
+
+KEY_CONSTRAINT = _schema(
+    ("db_name", StringType()),
+    ("table_name", StringType()),
+    ("constraint_name", StringType()),
+    ("constraint_type", StringType()),
+    ("column_name", StringType()),
+    ("position", IntegerType()))
 
 # Run records.
-RUN_LOG = StructType.fromDDL(
-    "id BIGINT, task_id BIGINT, task_kind STRING, state STRING, content STRING, ts TIMESTAMP_NTZ")
-
-RUN_METRIC = StructType.fromDDL(
-    "id BIGINT, name STRING, submission_time TIMESTAMP_NTZ, completion_time TIMESTAMP_NTZ, "
-    "elapsed_seconds BIGINT, input_rows BIGINT, input_data BIGINT, output_rows BIGINT, "
-    "output_data BIGINT")
-
-ALERT = StructType.fromDDL(
-    "id BIGINT, level TINYINT, type STRING, batch_task_id BIGINT, msg STRING")
+RUN_LOG = _schema(
+    ("id", LongType()),
+    ("task_id", LongType()),
+    ("task_kind", StringType()),
+    ("state", StringType()),
+    ("content", StringType()),
+    ("ts", TimestampNTZType()))
+
+RUN_METRIC = _schema(
+    ("id", LongType()),
+    ("name", StringType()),
+    ("submission_time", TimestampNTZType()),
+    ("completion_time", TimestampNTZType()),
+    ("elapsed_seconds", LongType()),
+    ("input_rows", LongType()),
+    ("input_data", LongType()),
+    ("output_rows", LongType()),
+    ("output_data", LongType()))
+
+ALERT = _schema(
+    ("id", LongType()),
+    ("level", ByteType()),
+    ("type", StringType()),
+    ("batch_task_id", LongType()),
+    ("msg", StringType()))
 
 # The ledger row one ingest run appends (run_metric without its surrogate id).
-RUN_METRIC_ROW = StructType.fromDDL(
-    "name STRING, submission_time TIMESTAMP_NTZ, completion_time TIMESTAMP_NTZ, "
-    "elapsed_seconds BIGINT, input_rows BIGINT, input_data BIGINT, output_rows BIGINT, "
-    "output_data BIGINT")
+RUN_METRIC_ROW = _schema(
+    ("name", StringType()),
+    ("submission_time", TimestampNTZType()),
+    ("completion_time", TimestampNTZType()),
+    ("elapsed_seconds", LongType()),
+    ("input_rows", LongType()),
+    ("input_data", LongType()),
+    ("output_rows", LongType()),
+    ("output_data", LongType()))
 
 DECLARED = {
     "src_member": SRC_MEMBER,
