@@ -68,11 +68,18 @@ def column_profile(df: DataFrame) -> DataFrame:
             .orderBy(order[F.col("column_name")]))
 
 
-def approx_cardinality(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values per column (HyperLogLog++, relative error ``rsd``)."""
-    row = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in df.columns])
+def approx_cardinality(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL values per column.
+
+    One HyperLogLog sketch per column (``2**lg_k`` buckets: about 0.8% relative
+    standard error at the default), built per task and merged, so the cost is
+    one pass and a few kilobytes per column whatever the table size. Values are
+    sketched in text form, so strings compare exactly and decimals by value.
+    """
+    row = df.agg(*[F.hll_sketch_agg(F.col(c).cast("string"), lg_k).alias(c) for c in df.columns])
     return row.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("estimate"))
+        F.struct(F.lit(c).alias("column_name"),
+                 F.coalesce(F.hll_sketch_estimate(F.col(c)), F.lit(0)).cast("double").alias("estimate"))
         for c in df.columns])).alias("_lf_e")).select("_lf_e.*")
 
 
