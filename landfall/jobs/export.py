@@ -235,7 +235,8 @@ def export_atomic_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_upsert_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the day's batch into the primary-key target; the latest version per key wins."""
     table = _target_copy(spark, data_dir, "tgt_member_pk")
-    catalog.upsert(_batch(spark, data_dir, spark.table(table).columns), table, ["MEMBER_ID"], "UPDATE_TIME")
+    catalog.upsert(_batch(spark, data_dir, spark.table(table).columns), table, ["MEMBER_ID"], "UPDATE_TIME",
+                   unique_target=True)
     return spark.table(table)
 
 
@@ -255,7 +256,7 @@ def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.create_like(spark, read_table(spark, data_dir, "tgt_member_pk"), target)
     task = ExportTask(id=1, name="ods_member_to_tgt_member_pk", source_table=source, target_table=target,
                       mode="UPDATE", where_exp="ods_date=date('yyyy-MM-dd')", day_offset=-1,
-                      pks='["member_id"]', order_by="update_time")
+                      pks='["member_id"]', order_by="update_time", primary_key=("MEMBER_ID",))
     outcome = run_export(spark, task, as_of=dt.date.fromisoformat(AS_OF), run_log_table=f"`{db}`.`run_log`")
     log.info("export %s finished with %s", task.name, outcome)
     return spark.table(target)

@@ -66,18 +66,22 @@ def one_per_key(batch: DataFrame, keys: list[str], order_by: str) -> DataFrame:
     return batch.withColumn("_lf_rn", F.row_number().over(window)).filter(F.col("_lf_rn") == 1).drop("_lf_rn")
 
 
-def upsert_result(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+def upsert_result(target: DataFrame, batch: DataFrame, keys: list[str], unique_target: bool = False) -> DataFrame:
     """The target after an upsert of ``batch`` (already aligned and one row per key).
 
     Every target row whose key equals a batch key takes the batch values of the
     batch's non-key columns and keeps the rest; target rows with a NULL key part
     match nothing. Batch keys that match no target row are inserted, with
     target-only columns NULL. Nothing is deleted. Repeated target keys are all
-    updated; a hot key is spread by the salted join.
+    updated; unless the target's keys are known to be unique, a hot key is
+    spread by the salted join.
     """
     payload = [c for c in batch.columns if c not in keys]
     incoming = batch.select(*keys, *[F.col(c).alias(f"_lf_b_{c}") for c in payload], F.lit(True).alias(MATCHED))
-    updated = attach_by_key(target, incoming, keys, "left")
+    if unique_target:
+        updated = target.join(incoming, keys, "left")
+    else:
+        updated = attach_by_key(target, incoming, keys, "left")
     out_cols = []
     for c in target.columns:
         if c in payload:
@@ -93,11 +97,6 @@ def upsert_result(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataF
     return kept.unionByName(inserted)
 
 
-def appended_result(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """The target after appending ``batch`` (aligned): target-only columns are NULL."""
-    return target.unionByName(conform(batch, target))
-
-
 def conform(batch: DataFrame, target: DataFrame) -> DataFrame:
     """``batch`` with the target's columns in the target's order; missing columns are NULL."""
     types = {f.name: f.dataType for f in target.schema.fields}

@@ -21,7 +21,6 @@ from enum import Enum
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import attach_by_key
 
 PARTITION_COLUMN = "ods_date"
 
@@ -119,17 +118,21 @@ def change_feed(landing: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
     A row is a repeat when the same version (all ``columns``, NULL equal to NULL)
     appeared on an earlier day or earlier on the same day; otherwise it is a new
-    key when its key appears on no earlier day, else a change.
+    key when its key appears on no earlier day, else a change. Copies collapse
+    first (partial aggregation), so a version's window spans its landing days.
     """
     day = PARTITION_COLUMN
     per = landing.groupBy(*columns, day).agg(F.count(F.lit(1)).alias("_lf_n"))
     version = Window.partitionBy(*columns)
     per = per.withColumn("_lf_first_day", F.min(day).over(version))
-    key_first = (per.filter(F.col(key).isNotNull()).groupBy(key)
-                 .agg(F.min(day).alias("_lf_key_first")))
-    per = attach_by_key(per, key_first, [key], "left")
+    # One row per (key, day): whether it is the key's first landing day. The
+    # window runs over a key's landing days only, and the join back is on
+    # (key, day), so a key with many versions is spread over its days.
+    key_days = per.filter(F.col(key).isNotNull()).select(key, day).distinct()
+    key_days = key_days.withColumn("_lf_key_new", F.col(day) == F.min(day).over(Window.partitionBy(key)))
+    per = per.join(key_days, [key, day], "left")
     first_here = F.col(day) == F.col("_lf_first_day")
-    kind = (F.when(F.col(key).isNull() | (F.col("_lf_key_first") == F.col(day)), F.lit("new_key"))
+    kind = (F.when(F.col(key).isNull() | F.col("_lf_key_new"), F.lit("new_key"))
             .otherwise(F.lit("changed")))
     counted = per.select(
         day,
