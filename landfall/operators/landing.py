@@ -128,6 +128,11 @@ def overwrite_day(df: DataFrame, table: str, day: str, force: bool = False) -> N
     view = f"lf_batch_{uuid.uuid4().hex[:12]}"
     hinted = batch.hint("rebalance", *subs) if subs else batch.hint("rebalance")
     hinted.createOrReplaceTempView(view)
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode_key, None)
+    # Static mode: the whole named day is cleared, stale sub-partitions included,
+    # whatever mode the session otherwise uses.
+    spark.conf.set(mode_key, "static")
     try:
         spec = f"`{PARTITION_COLUMN}` = '{day}'" + "".join(f", `{c}`" for c in subs)
         select = ", ".join(f"`{c}`" for c in table_cols + subs)
@@ -135,6 +140,10 @@ def overwrite_day(df: DataFrame, table: str, day: str, force: bool = False) -> N
         if not subs:
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (`{PARTITION_COLUMN}` = '{day}')")
     finally:
+        if previous is None:
+            spark.conf.unset(mode_key)
+        else:
+            spark.conf.set(mode_key, previous)
         spark.catalog.dropTempView(view)
     spark.catalog.refreshTable(table)
 

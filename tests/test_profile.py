@@ -65,3 +65,15 @@ def test_strategy_choice():
     assert jdbc.choose_strategy({"id": LongType()}, ["area"], "partition_column") == "value"
     assert jdbc.range_split_count(9999) == 1 and jdbc.range_split_count(10000) == 2
     assert jdbc.range_split_count(990000) == 100
+
+
+def test_vendor_split_sql():
+    mysql = jdbc.JdbcSource("jdbc:mysql://h/db", "t")
+    preds = jdbc.hash_predicates(mysql, ["a", "b"])
+    assert len(preds) == 100
+    assert preds[0].startswith("(MOD(CAST(CONV(SUBSTRING(MD5(CONCAT(`a`, `b`)), 1, 15), 16, 10) AS UNSIGNED), 100) = 0")
+    assert preds[0].endswith("OR `a` IS NULL OR `b` IS NULL)")
+    oracle = jdbc.JdbcSource("jdbc:oracle:thin:@h:1521/s", "T")
+    assert """STANDARD_HASH("K", 'MD5')""" in jdbc.hash_predicates(oracle, ["K"])[5]
+    assert jdbc.widened_select(oracle, [("ID", 4), ("D", 91)]) == 'SELECT "ID", CAST("D" AS TIMESTAMP) AS "D" FROM T'
+    assert jdbc.widened_select(mysql, [("d", 91)]) == "SELECT `d` FROM t"
