@@ -54,10 +54,7 @@ def widen_dates(meta: DataFrame, tasks: DataFrame, widening_datasources: list[in
 
 def _sides(meta: DataFrame) -> tuple[DataFrame, DataFrame]:
     cols = _dedupe_columns(meta)
-    both = (cols.groupBy("task_id")
-            .agg(F.max((F.col("side") == SOURCE).cast("int")).alias("_s"),
-                 F.max((F.col("side") == LANDING).cast("int")).alias("_l"))
-            .filter((F.col("_s") == 1) & (F.col("_l") == 1)).select("task_id"))
+    both = assessed_tasks(meta)
     keep = ["task_id", "ordinal", "column_name", "type_code", "type_name",
             F.lower("column_name").alias("_lf_name")]
     src = cols.filter(F.col("side") == SOURCE).join(both, "task_id", "left_semi").select(*keep)
