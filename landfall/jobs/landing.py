@@ -25,6 +25,7 @@ HISTORY_RUN = "2025-12-01 02:00:00"
 DELTA_RUN = "2026-01-01 02:00:00"
 RERUN = "2025-12-31 02:00:00"
 CATCH_UP_RUNS = ["2026-01-01 02:00:00", "2026-01-02 02:00:00", "2026-01-03 02:00:00"]
+INCREMENTAL_RUNS = ["2025-12-30 02:00:00", "2025-12-31 02:00:00", "2026-01-01 02:00:00"]
 SUB_DAY = "2025-12-31"
 SUB_WINDOW = ("2025-12-30 00:00:00", "2025-12-31 00:00:00")
 METRIC_TASK = "ods_member_delta"
@@ -102,6 +103,27 @@ SELECT * FROM d1 UNION ALL SELECT * FROM d2 UNION ALL SELECT * FROM d3
 """
 
 
+_MEMBER_TIME_LAST = "member_id, member_no, nick_name, phone, area_code, member_level, balance, status, create_time"
+
+INGEST_INCREMENTAL_SQL = f"""
+WITH s AS (SELECT coalesce(CAST(CAST(min(update_time) AS DATE) - INTERVAL 1 DAY AS TIMESTAMP),
+                           TIMESTAMP '2025-12-29 00:00:00') AS sentinel FROM src_member),
+h AS (SELECT {_MEMBER_TIME_LAST}, coalesce(update_time, s.sentinel) AS update_time,
+             strftime(coalesce(update_time, s.sentinel), '%Y-%m-%d') AS ods_date
+      FROM src_member, s WHERE update_time IS NULL OR update_time < TIMESTAMP '2025-12-30 02:00:00'),
+w1 AS (SELECT (SELECT arg_max(m, ods_date) FROM (SELECT ods_date, max(update_time) AS m FROM h
+               WHERE ods_date < '2025-12-31' GROUP BY ods_date) WHERE m IS NOT NULL) AS lo),
+d1 AS (SELECT src_member.*, '2025-12-31' AS ods_date FROM src_member, w1
+       WHERE update_time > coalesce(w1.lo, TIMESTAMP '2025-12-30 00:00:00')
+         AND update_time < TIMESTAMP '2025-12-31 02:00:00'),
+w2 AS (SELECT coalesce((SELECT max(update_time) FROM d1), (SELECT lo FROM w1)) AS lo),
+d2 AS (SELECT src_member.*, '2026-01-01' AS ods_date FROM src_member, w2
+       WHERE update_time > coalesce(w2.lo, TIMESTAMP '2025-12-31 00:00:00')
+         AND update_time < TIMESTAMP '2026-01-01 02:00:00')
+SELECT * FROM h UNION ALL SELECT * FROM d1 UNION ALL SELECT * FROM d2
+"""
+
+
 def _register_history(spark: SparkSession, data_dir: str, db: str) -> str:
     """Register the given landed member history as a partitioned landing table in ``db``."""
     table = f"`{db}`.`ods_member`"
@@ -217,3 +239,15 @@ def run_metrics_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     run_ingest(spark, _member_task(table, METRIC_TASK), read_table(spark, data_dir, "src_member"),
                DELTA_RUN, metrics)
     return spark.table(metrics).filter(F.col("name") == METRIC_TASK).drop("id")
+
+
+def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UPDATE-mode loads of the member source: a first history load by event date, then two daily
+    deltas by run date; returns the landing table and logs every run."""
+    db = scratch_database(spark, "ingest_incremental")
+    task = _member_task(f"`{db}`.`ods_member`")
+    source = read_table(spark, data_dir, "src_member")
+    for run_at in INCREMENTAL_RUNS:
+        run_ingest(spark, task, source, run_at, f"`{db}`.`run_metric`", run_log_table=f"`{db}`.`run_log`",
+                   task_id=1)
+    return spark.table(task.landing_table)

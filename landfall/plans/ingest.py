@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import traceback
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from landfall.functions.timeutil import as_datetime, day_text, midnight_before
 from landfall.operators import extract, landing
 from landfall.operators.views import Mode
-from landfall.plans.ledger import append_run_metric
+from landfall.plans.ledger import append_run_log, append_run_metric
 from landfall.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -120,8 +121,28 @@ def _extract(spark: SparkSession, task: IngestTask, source: DataFrame, run_at: d
 
 
 def run_ingest(spark: SparkSession, task: IngestTask, source: DataFrame, run_at: str | dt.datetime,
-               metrics_table: str | None = None, force: bool = False) -> IngestRun:
-    """Land ``source`` for a run at ``run_at`` following the task's mode; append a metrics row."""
+               metrics_table: str | None = None, force: bool = False, run_log_table: str | None = None,
+               task_id: int | None = None) -> IngestRun:
+    """Land ``source`` for a run at ``run_at`` following the task's mode.
+
+    Appends a metrics row on success (to ``metrics_table``) and a success or
+    failure row to ``run_log_table`` when one is given; a failure is re-raised.
+    """
+    if run_log_table is None:
+        return _run_ingest(spark, task, source, run_at, metrics_table, force)
+    try:
+        result = _run_ingest(spark, task, source, run_at, metrics_table, force)
+    except Exception as exc:
+        append_run_log(spark, run_log_table, task_id or 0, "ingest", "failure",
+                       "".join(traceback.format_exception(exc)))
+        raise
+    append_run_log(spark, run_log_table, task_id or 0, "ingest", "success",
+                   f"{result.action} of {result.rows} rows for {result.run_day}")
+    return result
+
+
+def _run_ingest(spark: SparkSession, task: IngestTask, source: DataFrame, run_at: str | dt.datetime,
+                metrics_table: str | None, force: bool) -> IngestRun:
     submitted = dt.datetime.now()
     run_at = as_datetime(run_at)
     run_day = day_text(run_at)

@@ -91,3 +91,33 @@ def test_load_table(spark, db):
     assert len(ledger) == 5
     assert all(r.completion_time >= r.submission_time and r.elapsed_seconds >= 0 for r in ledger)
     assert sorted(r.output_rows for r in ledger) == [1, 2, 3, 4, 4]
+
+
+def test_entry_point_runs_a_registered_task(spark, db):
+    from landfall.plans.entry import plan_registry, run_ingest_task
+
+    registry = spark.createDataFrame(
+        [(1, "orders", 9, "shop", "orders", "UPDATE", db, "ods_orders", "MODIFIED"),
+         (2, "areas", 9, "shop", "areas", "COMPLETE", db, "ods_areas", None)],
+        "id bigint, name string, datasource_id bigint, source_db string, source_table string, mode string, "
+        "sink_db string, sink_table string, time_column string")
+    sources = {
+        ("shop", "orders"): spark.createDataFrame([(1, T(2024, 1, 1, 5)), (2, T(2024, 1, 2, 1))],
+                                                  "id bigint, modified timestamp_ntz"),
+        ("shop", "areas"): spark.createDataFrame([("a",), ("b",)], "code string"),
+    }
+    log = f"`{db}`.`run_log`"
+    first = run_ingest_task(spark, "orders", registry, lambda d, t: sources[(d, t)], "2024-01-02 02:00:00",
+                            run_log_table=log)
+    assert first.action == "history" and first.rows == 2
+    second = run_ingest_task(spark, "orders", registry, lambda d, t: sources[(d, t)], "2024-01-03 02:00:00",
+                             run_log_table=log)
+    assert second.action == "delta" and second.rows == 0
+    assert run_ingest_task(spark, "areas", registry, lambda d, t: sources[(d, t)], "2024-01-03 02:00:00").rows == 2
+    states = [r.state for r in spark.table(log).collect()]
+    assert states == ["success", "success"]
+    with pytest.raises(LookupError):
+        run_ingest_task(spark, "missing", registry, lambda d, t: sources[(d, t)], "2024-01-03 02:00:00")
+    meta = spark.createDataFrame([(1, "landing")], "task_id bigint, side string")
+    plan = {r.task_id: r.action for r in plan_registry(registry, meta).collect()}
+    assert plan == {1: "delta", 2: "snapshot"}
