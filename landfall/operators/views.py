@@ -79,7 +79,9 @@ def validity_intervals(landing: DataFrame, key: str, ts: str, columns: list[str]
 
     The next time is found in two levels so a key with a long history is not one
     task: first within (key, day of time), then across a key's days on a
-    one-row-per-day summary.
+    one-row-per-day summary. A landing run keeps one version per key, so a
+    (key, day) group is bounded by the runs of that day, and the cross-day step
+    by the key's days.
     """
     versions = (landing.select(*columns).filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
                 .distinct())
@@ -184,18 +186,24 @@ def reconcile(source: DataFrame, view: DataFrame, key: str, columns: list[str])
     ``missing_in_view``: in the source only. ``missing_in_source``: in the view
     only (a source delete). ``changed``: in both, but no view row equals the
     source row in all ``columns`` (NULL equal to NULL).
+
+    One full outer join on the key, then a per-key aggregate over the joined
+    rows; the aggregate reuses the join's partitioning, so each side is scanned
+    and shuffled once. A key's view rows are its tied latest versions, a small
+    group.
     """
-    src_keys = source.select(key).filter(F.col(key).isNotNull()).distinct()
-    view_keys = view.select(key).filter(F.col(key).isNotNull()).distinct()
-    src_rows = source.select(*columns).filter(F.col(key).isNotNull()).alias("_lf_s")
-    view_rows = view.select(*columns).distinct().alias("_lf_v")
-    cond = None
+    src = source.select(*[F.col(c).alias(f"_lf_s_{c}") for c in columns]).filter(F.col(f"_lf_s_{key}").isNotNull())
+    dst = view.select(*[F.col(c).alias(f"_lf_v_{c}") for c in columns]).filter(F.col(f"_lf_v_{key}").isNotNull())
+    joined = src.join(dst, F.col(f"_lf_s_{key}") == F.col(f"_lf_v_{key}"), "full_outer")
+    same = None
     for c in columns:
-        term = F.col(f"_lf_s.{c}").eqNullSafe(F.col(f"_lf_v.{c}"))
-        cond = term if cond is None else cond & term
-    matched = src_rows.join(view_rows, cond, "left_semi").select(F.col(f"_lf_s.{key}").alias(key)).distinct()
-    missing_in_view = src_keys.join(view_keys, key, "left_anti").withColumn("diff", F.lit("missing_in_view"))
-    missing_in_source = view_keys.join(src_keys, key, "left_anti").withColumn("diff", F.lit("missing_in_source"))
-    changed = (src_keys.join(view_keys, key, "left_semi").join(matched, key, "left_anti")
-               .withColumn("diff", F.lit("changed")))
-    return missing_in_view.unionByName(missing_in_source).unionByName(changed)
+        term = F.col(f"_lf_s_{c}").eqNullSafe(F.col(f"_lf_v_{c}"))
+        same = term if same is None else same & term
+    per_key = (joined.groupBy(F.coalesce(F.col(f"_lf_s_{key}"), F.col(f"_lf_v_{key}")).alias(key))
+               .agg(F.max(F.col(f"_lf_s_{key}").isNotNull().cast("int")).alias("_lf_in_src"),
+                    F.max(F.col(f"_lf_v_{key}").isNotNull().cast("int")).alias("_lf_in_view"),
+                    F.max(same.cast("int")).alias("_lf_same")))
+    diff = (F.when(F.col("_lf_in_view") == 0, F.lit("missing_in_view"))
+            .when(F.col("_lf_in_src") == 0, F.lit("missing_in_source"))
+            .when(F.col("_lf_same") == 0, F.lit("changed")))
+    return per_key.select(key, diff.alias("diff")).filter(F.col("diff").isNotNull())
