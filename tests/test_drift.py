@@ -75,3 +75,28 @@ def test_key_constraints_and_split_plan(spark):
                          (2, "source", 2, "b", INTEGER, "INTEGER")])
     plan = {r.task_id: (r.strategy, r.key_columns) for r in drift.split_strategy_plan(tasks, meta, cons).collect()}
     assert plan == {1: ("range", ["ID"]), 2: ("hash", ["a", "b"]), 3: ("none", [])}
+
+
+def test_live_warehouse_inventory_feeds_drift(spark):
+    from pyspark.sql import functions as F
+
+    from landfall.operators import landing
+    from landfall.session import scratch_database
+    from landfall.sources.catalog import type_code_sql, warehouse_columns
+
+    db = scratch_database(spark, "inventory")
+    landing.land_create(spark.createDataFrame([(1, "a", 2.5, "2024-01-01")], "id bigint, name string, score double, "
+                                              "ods_date string"), f"`{db}`.`orders`")
+    inv = warehouse_columns(spark, [db])
+    cols = sorted((r.ordinal, r.column_name, r.type_code, r.type_name) for r in inv.collect())
+    assert cols == [(1, "id", BIGINT, "BIGINT"), (2, "name", VARCHAR, "VARCHAR"), (3, "score", DOUBLE, "DOUBLE"),
+                    (4, "ods_date", VARCHAR, "VARCHAR")]
+    names = spark.createDataFrame([("int",), ("VARCHAR2",), ("datetime",), ("geometry",)], "t string")
+    codes = [r.c for r in names.select(F.expr(type_code_sql("t")).alias("c")).collect()]
+    assert codes == [INTEGER, VARCHAR, 93, 1111]
+    source = _meta(spark, [(1, "source", 1, "ID", INTEGER, "INT"), (1, "source", 2, "name", VARCHAR, "VARCHAR"),
+                           (1, "source", 3, "score", DOUBLE, "DOUBLE"), (1, "source", 4, "added", DATE, "DATE")])
+    landed = inv.selectExpr("CAST(1 AS BIGINT) AS task_id", "side", "db_name", "table_name", "ordinal",
+                            "column_name", "type_code", "type_name", "comment")
+    found = sorted((r.side, r.column_name) for r in drift.schema_drift(source.unionByName(landed)).collect())
+    assert found == [("source", "added")]
