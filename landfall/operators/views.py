@@ -188,9 +188,8 @@ def reconcile(source: DataFrame, view: DataFrame, key: str, columns: list[str])
     source row in all ``columns`` (NULL equal to NULL).
 
     One full outer join on the key, then a per-key aggregate over the joined
-    rows; the aggregate reuses the join's partitioning, so each side is scanned
-    and shuffled once. A key's view rows are its tied latest versions, a small
-    group.
+    rows, so each side is scanned once. A key's view rows are its tied latest
+    versions, a small group.
     """
     src = source.select(*[F.col(c).alias(f"_lf_s_{c}") for c in columns]).filter(F.col(f"_lf_s_{key}").isNotNull())
     dst = view.select(*[F.col(c).alias(f"_lf_v_{c}") for c in columns]).filter(F.col(f"_lf_v_{key}").isNotNull())

@@ -7,8 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int | None = 1) -> DataFrame:
-    """A stream of the Parquet files arriving under ``path`` (oldest first)."""
+def read_stream(spark: SparkSession, path: str, schema: StructType,
+                files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files arriving under ``path`` (oldest first).
+
+    ``files_per_trigger`` bounds a micro-batch (by default a batch takes every
+    file that has arrived), which bounds the state touched per batch.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))

@@ -21,7 +21,8 @@ BATCH = "_lf_batch"
 
 
 def stream_current_view(spark: SparkSession, source_path: str, schema: StructType, keys: list[str], ts: str,
-                        view_table: str, view_location: str, checkpoint: str, available_now: bool = True):
+                        view_table: str, view_location: str, checkpoint: str, available_now: bool = True,
+                        files_per_trigger: int | None = None):
     """Start (and, with ``available_now``, run to the end) the stream maintaining ``view_table``."""
     rest = [f for f in schema.fields if f.name not in keys and f.name != ts]
     ordered = StructType([schema[k] for k in keys] + [schema[ts]] + rest + [StructField(BATCH, LongType())])
@@ -33,7 +34,7 @@ def stream_current_view(spark: SparkSession, source_path: str, schema: StructTyp
         merged = latest_per_key(current.unionByName(incoming), keys, ts)
         publish_version(merged, view_table, batch_id)
 
-    writer = (read_stream(spark, source_path, schema).writeStream.foreachBatch(merge)
+    writer = (read_stream(spark, source_path, schema, files_per_trigger).writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -23,9 +23,9 @@ def landing_schema(schema: StructType) -> StructType:
 
 def stream_land_append(spark: SparkSession, source_path: str, schema: StructType, ts: str,
                        landing_path: str, quarantine_path: str, checkpoint: str,
-                       available_now: bool = True):
+                       available_now: bool = True, files_per_trigger: int | None = None):
     """Start (and, with ``available_now``, run to the end) the landing and quarantine streams."""
-    rows = read_stream(spark, source_path, schema)
+    rows = read_stream(spark, source_path, schema, files_per_trigger)
     landed = (stamp_event_date(rows.filter(F.col(ts).isNotNull()), ts)
               .writeStream.format("parquet").partitionBy("ods_date")
               .option("path", landing_path).option("checkpointLocation", f"{checkpoint}/landing"))

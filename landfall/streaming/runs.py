@@ -30,10 +30,11 @@ def _start(writer, available_now: bool):
 
 
 def stream_failure_counts(spark: SparkSession, source_path: str, schema: StructType, table: str,
-                          location: str, checkpoint: str, available_now: bool = True):
+                          location: str, checkpoint: str, available_now: bool = True,
+                          files_per_trigger: int | None = None):
     """Failures and newest failure time per (task_kind, task_id), republished per micro-batch."""
     ensure_table(spark, table, FAILURE_COUNTS, location)
-    counts = (read_stream(spark, source_path, schema).filter(F.col("state") == "failure")
+    counts = (read_stream(spark, source_path, schema, files_per_trigger).filter(F.col("state") == "failure")
               .groupBy("task_kind", "task_id")
               .agg(F.count(F.lit(1)).alias("failures"), F.max("ts").alias("last_failure")))
 
@@ -47,10 +48,10 @@ def stream_failure_counts(spark: SparkSession, source_path: str, schema: StructT
 
 def stream_hourly_totals(spark: SparkSession, source_path: str, schema: StructType, table: str,
                          location: str, checkpoint: str, lateness: str = "10 minutes",
-                         available_now: bool = True):
+                         available_now: bool = True, files_per_trigger: int | None = None):
     """Runs, input rows and output rows per hour of completion time, updated as rows arrive."""
     ensure_table(spark, table, HOURLY_TOTALS, location)
-    totals = (read_stream(spark, source_path, schema)
+    totals = (read_stream(spark, source_path, schema, files_per_trigger)
               .withColumn("_lf_event", ntz_as_utc_instant(F.col("completion_time")))
               .withWatermark("_lf_event", lateness)
               .groupBy(F.window("_lf_event", "1 hour"))

@@ -77,3 +77,28 @@ def test_vendor_split_sql():
     assert """STANDARD_HASH("K", 'MD5')""" in jdbc.hash_predicates(oracle, ["K"])[5]
     assert jdbc.widened_select(oracle, [("ID", 4), ("D", 91)]) == 'SELECT "ID", CAST("D" AS TIMESTAMP) AS "D" FROM T'
     assert jdbc.widened_select(mysql, [("d", 91)]) == "SELECT `d` FROM t"
+
+
+def test_value_split_parts_cover_each_row_once(spark):
+    # Made-up rows: a quote inside a value and a NULL must each land in exactly one part.
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(["a", "O'Brien", None, "a", "b", None, "c"])],
+                               "id int, area string")
+    src = jdbc.JdbcSource("jdbc:mysql://h/db", "t")
+    values = [r.area for r in df.select("area").distinct().collect()]
+    preds = jdbc.value_predicates(src, "area", values, max_parts=2)
+    seen = []
+    for p in preds:
+        seen += [r.id for r in df.filter(p).collect()]
+    assert sorted(seen) == list(range(7))
+
+
+def test_frame_split_plan(spark, small_dir):
+    trades = read_table(spark, small_dir, "src_trade")
+    plan = jdbc.plan_frame_split(trades, ["trade_id"], [])
+    n = trades.count()
+    assert plan.strategy == "range" and plan.num_partitions == jdbc.range_split_count(n)
+    parts = trades.select(jdbc.part_of(plan).alias("p")).groupBy("p").count().collect()
+    assert sum(r["count"] for r in parts) == n
+    assert all(0 <= r.p < plan.num_partitions for r in parts)
+    empty = jdbc.plan_frame_split(trades.limit(0), ["trade_id"], [])
+    assert empty.strategy == "range" and empty.num_partitions == 1
