@@ -1,6 +1,6 @@
 """Command line: run one ready-made job over a folder of tables.
 
-    spark-submit -m landfall <job> <data_dir> [--show N] [--out PATH]
+    python -m landfall <job> <data_dir> [--show N] [--out PATH]
     python -m landfall --list
 
 ``<job>`` is a job function name from ``landfall.jobs`` (for example
