@@ -75,3 +75,21 @@ def test_stream_run_reports(spark):
         runs.stream_hourly_totals(spark, folder, metrics.schema, table, location, ck)
     got = {r.window_start: (r.runs, r.input_rows, r.output_rows) for r in spark.table(table).collect()}
     assert got == {T(2024, 1, 1, 0): (2, 20, 2), T(2024, 1, 1, 1): (3, 90, 9), T(2024, 1, 1, 2): (1, 40, 4)}
+
+
+def test_replayed_view_batch_changes_nothing(spark):
+    from landfall.streaming.current_view import BATCH, BUCKET, _create_view, apply_batch
+    from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+    schema = "k bigint, ts int, v string"
+    b0 = spark.createDataFrame([(1, 1, "a"), (2, 2, "b"), (3, 3, "c")], schema)
+    b1 = spark.createDataFrame([(1, 5, "a2"), (2, 2, "b-tie"), (3, 1, "old")], schema)
+    table = f"`{scratch_database(spark, 'replay')}`.`view`"
+    fields = b0.schema.fields + [StructField(BATCH, LongType()), StructField(BUCKET, IntegerType())]
+    _create_view(spark, table, StructType(fields), scratch_path(spark, "view"))
+    apply_batch(b0, 0, table, ["k"], "ts", buckets=4)
+    apply_batch(b1, 1, table, ["k"], "ts", buckets=4)
+    once = _rows(current_view.read_view(spark, table))
+    apply_batch(b1, 1, table, ["k"], "ts", buckets=4)
+    assert _rows(current_view.read_view(spark, table)) == once
+    assert once == [(1, 5, "a2"), (2, 2, "b"), (2, 2, "b-tie"), (3, 3, "c")]
