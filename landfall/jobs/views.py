@@ -10,6 +10,7 @@ from landfall.operators import views
 from landfall.sources.files import read_table
 
 SNAPSHOT_DAY = "2025-12-31"
+FIRST_LOAD_DAY = "2025-12-01"
 AS_OF_DAY = "2025-12-20"
 
 _MEMBER_NON_KEY = ", ".join(c for c in LANDING_COLUMNS if c not in (MEMBER_KEY, MEMBER_TIME))
@@ -181,3 +182,35 @@ def reconcile_source_view(spark: SparkSession, data_dir: str) -> DataFrame:
     source = read_table(spark, data_dir, "src_member")
     view = current_view_update(spark, data_dir)
     return views.reconcile(source, view, MEMBER_KEY, MEMBER_COLUMNS)
+
+
+MISSING_DAYS_SQL = f"""
+WITH landed AS (SELECT DISTINCT ods_date FROM ods_member WHERE ods_date >= '{FIRST_LOAD_DAY}'),
+cal AS (SELECT strftime(d, '%Y-%m-%d') AS ods_date
+        FROM (SELECT unnest(generate_series(DATE '{FIRST_LOAD_DAY}', CAST(max(ods_date) AS DATE),
+                                            INTERVAL 1 DAY)) AS d FROM landed))
+SELECT ods_date FROM cal WHERE ods_date NOT IN (SELECT ods_date FROM landed)
+"""
+
+LATE_ROWS_SQL = f"""
+WITH per_day AS (SELECT ods_date, max(update_time) AS m FROM ods_member GROUP BY ods_date),
+starts AS (
+  SELECT a.ods_date,
+         (SELECT arg_max(b.m, b.ods_date) FROM per_day b WHERE b.ods_date < a.ods_date AND b.m IS NOT NULL)
+           AS window_start
+  FROM per_day a WHERE a.ods_date > '{FIRST_LOAD_DAY}')
+SELECT o.ods_date, s.window_start, count(*) AS rows,
+       count(*) FILTER (WHERE o.update_time <= s.window_start) AS late_rows
+FROM ods_member o JOIN starts s ON s.ods_date = o.ods_date
+GROUP BY o.ods_date, s.window_start
+"""
+
+
+def landing_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days since the first member load with no landing partition: skipped runs to catch up."""
+    return views.missing_days(_landing(spark, data_dir), FIRST_LOAD_DAY)
+
+
+def landing_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per daily member load: rows landed, and rows older than the window they were landed in."""
+    return views.late_rows_per_day(_landing(spark, data_dir), MEMBER_TIME, FIRST_LOAD_DAY)

@@ -206,3 +206,40 @@ def reconcile(source: DataFrame, view: DataFrame, key: str, columns: list[str])
             .when(F.col("_lf_in_src") == 0, F.lit("missing_in_source"))
             .when(F.col("_lf_same") == 0, F.lit("changed")))
     return per_key.select(key, diff.alias("diff")).filter(F.col("diff").isNotNull())
+
+
+def missing_days(landing: DataFrame, since_day: str) -> DataFrame:
+    """Calendar days from ``since_day`` to the newest landed day that have no landing partition.
+
+    After the first load every run lands one partition (empty ones included), so
+    a missing day is a skipped run to catch up. The calendar is generated from
+    the table's own day range, one row per day.
+    """
+    day = PARTITION_COLUMN
+    landed = landing.select(day).filter(F.col(day) >= F.lit(since_day)).distinct()
+    span = landed.agg(F.max(day).alias("_lf_hi"))
+    calendar = span.select(F.explode(F.sequence(F.to_date(F.lit(since_day)), F.to_date("_lf_hi"),
+                                                F.expr("INTERVAL 1 DAY"))).alias("_lf_d"))
+    return (calendar.select(F.date_format("_lf_d", "yyyy-MM-dd").alias(day))
+            .join(landed, day, "left_anti"))
+
+
+def late_rows_per_day(landing: DataFrame, ts: str, since_day: str) -> DataFrame:
+    """Per landing day after ``since_day``: rows, and rows whose time is not after the day's window start.
+
+    A day's window starts at the largest time of the newest earlier partition
+    that has one (the watermark its delta used). Rows at or before it arrived
+    late: their change was older than the window they were landed in.
+    """
+    day = PARTITION_COLUMN
+    per_day = landing.groupBy(day).agg(F.max(ts).alias("_lf_max"))
+    # One row per landing day: a calendar-bounded window.
+    before = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (per_day.withColumn("window_start", F.max_by(F.col("_lf_max"), F.when(F.col("_lf_max").isNotNull(),
+                                                                                   F.col(day))).over(before))
+              .filter(F.col(day) > F.lit(since_day)).select(day, "window_start"))
+    rows = landing.filter(F.col(day) > F.lit(since_day)).select(day, ts)
+    return (rows.join(starts, day)
+            .groupBy(day, "window_start")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count(F.when(F.col(ts) <= F.col("window_start"), 1)).alias("late_rows")))
