@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import traceback
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -148,7 +149,7 @@ def _run_ingest(spark: SparkSession, task: IngestTask, source: DataFrame, run_at
     run_day = day_text(run_at)
     exists = landing.table_exists(spark, task.landing_table)
     action, batch, lower = _extract(spark, task, source, run_at, exists)
-    moved = Observation(f"ingest_{task.name}_{run_day}")
+    moved = Observation(f"ingest_{run_day}_{uuid.uuid4().hex[:12]}")
     observed = batch.observe(moved, F.count(F.lit(1)).alias("rows"), row_bytes(batch.drop("ods_date")).alias("bytes"))
     if exists:
         landing.overwrite_day(observed.drop("ods_date"), task.landing_table, run_day, force=force)
