@@ -9,7 +9,7 @@ volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions import types as T
@@ -52,17 +52,6 @@ def widen_dates(meta: DataFrame, tasks: DataFrame, widening_datasources: list[in
                     F.when(widen, F.lit(T.TIMESTAMP)).otherwise(F.col("type_code")).alias("read_type_code")))
 
 
-def _sides(meta: DataFrame) -> tuple[DataFrame, DataFrame]:
-    cols = _dedupe_columns(meta)
-    both = assessed_tasks(meta)
-    keep = ["task_id", "ordinal", "column_name", "type_code", "type_name",
-            F.lower("column_name").alias("_lf_name")]
-    src = cols.filter(F.col("side") == SOURCE).join(both, "task_id", "left_semi").select(*keep)
-    land = (cols.filter((F.col("side") == LANDING) & (F.lower("column_name") != PARTITION_COLUMN))
-            .join(both, "task_id", "left_semi").select(*keep))
-    return src, land
-
-
 def assessed_tasks(meta: DataFrame) -> DataFrame:
     """Tasks with both source and landing columns in the inventory."""
     cols = _dedupe_columns(meta)
@@ -72,22 +61,29 @@ def assessed_tasks(meta: DataFrame) -> DataFrame:
             .filter((F.col("_s") == 1) & (F.col("_l") == 1)).select("task_id"))
 
 
-def _unmatched(this: DataFrame, other: DataFrame, side: str) -> DataFrame:
-    a, b = this.alias("a"), other.alias("b")
-    cond = ((F.col("a.task_id") == F.col("b.task_id")) & (F.col("a._lf_name") == F.col("b._lf_name"))
-            & T.compatible(F.col("a.type_code"), F.col("b.type_code")))
-    return (a.join(b, cond, "left_anti")
-            .select("task_id", F.lit(side).alias("side"), "ordinal", "column_name", "type_name"))
-
-
 def schema_drift(meta: DataFrame) -> DataFrame:
     """Columns of assessed tasks with no partner of the same name (ignoring case) and a compatible type.
 
     ``ods_date`` on the landing side is ignored. An incompatible retype leaves the
-    column unmatched on both sides.
+    column unmatched on both sides. Columns are grouped by (task, lower-cased
+    name), a group of one or two columns, and matched inside the group, so the
+    whole audit is a few small shuffles however many tasks there are.
     """
-    src, land = _sides(meta)
-    return _unmatched(src, land, SOURCE).unionByName(_unmatched(land, src, LANDING))
+    task = Window.partitionBy("task_id")
+    cols = (_dedupe_columns(meta)
+            .withColumn("_lf_s", F.max((F.col("side") == SOURCE).cast("int")).over(task))
+            .withColumn("_lf_l", F.max((F.col("side") == LANDING).cast("int")).over(task))
+            .filter((F.col("_lf_s") == 1) & (F.col("_lf_l") == 1))
+            .filter(~((F.col("side") == LANDING) & (F.lower("column_name") == PARTITION_COLUMN))))
+    groups = (cols.groupBy("task_id", F.lower("column_name").alias("_lf_name"))
+              .agg(F.collect_list(F.struct("side", "ordinal", "column_name", "type_code", "type_name"))
+                   .alias("_lf_cols")))
+    each = groups.select("task_id", "_lf_cols", F.explode("_lf_cols").alias("_lf_c"))
+    partnered = F.exists("_lf_cols", lambda o: (o["side"] != F.col("_lf_c.side"))
+                         & T.compatible(o["type_code"], F.col("_lf_c.type_code")))
+    return (each.filter(~partnered)
+            .select("task_id", F.col("_lf_c.side").alias("side"), F.col("_lf_c.ordinal").alias("ordinal"),
+                    F.col("_lf_c.column_name").alias("column_name"), F.col("_lf_c.type_name").alias("type_name")))
 
 
 def _ordered_names(side: str) -> F.Column:
