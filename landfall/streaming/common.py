@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -23,18 +25,19 @@ def read_stream(spark: SparkSession, path: str, schema: StructType,
 def publish_version(result: DataFrame, table: str, batch_id: int) -> None:
     """Write ``result`` as the table's version for ``batch_id`` and switch the table to it.
 
-    The switch is one catalog operation and is the batch's commit point. A
-    micro-batch replayed after a failure before the switch rewrites its own
-    version folder; one replayed after the switch finds its version already
-    published and changes nothing.
+    The switch is one catalog operation and is the batch's commit point. Every
+    attempt writes a fresh folder (nothing is overwritten or removed); a
+    micro-batch replayed after the switch finds its version already published
+    and changes nothing.
     """
     spark = result.sparkSession
     location = table_location(spark, table)
     base = location.split("__b")[0]
-    target = f"{base}__b{batch_id:012d}"
-    if location == target:
+    version = f"{base}__b{batch_id:012d}"
+    if location.startswith(version):
         return
-    result.write.mode("overwrite").parquet(target)
+    target = f"{version}_{uuid.uuid4().hex[:8]}"
+    result.write.mode("errorifexists").parquet(target)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
     spark.catalog.refreshTable(table)
 
