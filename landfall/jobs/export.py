@@ -257,6 +257,7 @@ def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
     task = ExportTask(id=1, name="ods_member_to_tgt_member_pk", source_table=source, target_table=target,
                       mode="UPDATE", where_exp="ods_date=date('yyyy-MM-dd')", day_offset=-1,
                       pks='["member_id"]', order_by="update_time", primary_key=("MEMBER_ID",))
-    outcome = run_export(spark, task, as_of=dt.date.fromisoformat(AS_OF), run_log_table=f"`{db}`.`run_log`")
-    log.info("export %s finished with %s", task.name, outcome)
+    outcome = run_export(spark, task, as_of=dt.date.fromisoformat(AS_OF), run_log_table=f"`{db}`.`run_log`",
+                         metrics_table=f"`{db}`.`run_metric`")
+    log.info("export %s finished: %s", task.name, outcome)
     return spark.table(target)

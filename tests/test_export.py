@@ -96,3 +96,38 @@ def test_catalog_sinks(spark):
     catalog.upsert(spark.createDataFrame([(9, "w", 1), (9, "v", 2), (5, "q", 1)], "K int, V string, T int"),
                    table, ["K"], "T")
     assert _rows(spark.table(table)) == [(5, "q", None), (9, "v", None)]
+
+
+def test_export_task_modes_log_and_measure(spark):
+    import datetime as dt
+
+    from landfall.plans.export import ExportTask, run_export
+
+    db = scratch_database(spark, "export_task_test")
+    src = f"`{db}`.`src`"
+    catalog.create_like(spark, spark.createDataFrame(
+        [(1, "a", "2024-03-01"), (2, "b", "2024-03-01"), (2, "c", "2024-02-29"), (3, "d", "2024-02-29")],
+        "id int, v string, ods_date string"), src)
+    tgt = f"`{db}`.`tgt`"
+    catalog.create_like(spark, spark.createDataFrame([(9, "z", "keep")], "ID int, V string, NOTE string"), tgt)
+    log, metrics = f"`{db}`.`run_log`", f"`{db}`.`run_metric`"
+    day = "ods_date=date('yyyy-MM-dd')"
+    append = ExportTask(1, "append", src, tgt, "APPEND", day, 0)
+    assert run_export(spark, append, dt.date(2024, 3, 1), log, metrics).input_rows == 2
+    replace = ExportTask(2, "replace", src, tgt, "COMPLETE", day, -1)
+    run = run_export(spark, replace, dt.date(2024, 3, 1), log, metrics)
+    assert run.outcome == "replaced atomically" and (run.input_rows, run.output_rows) == (2, 2)
+    assert _rows(spark.table(tgt)) == [(2, "c", None), (3, "d", None)]
+    empty = ExportTask(3, "empty", src, tgt, "COMPLETE", "1 = 0", None)
+    with pytest.raises(catalog.ExportRefused):
+        run_export(spark, empty, dt.date(2024, 3, 1), log, metrics)
+    upsert = ExportTask(4, "upsert", src, tgt, "UPDATE", None, None, '["id"]')
+    with pytest.raises(catalog.ExportRefused):
+        run_export(spark, upsert, dt.date(2024, 3, 1), log, metrics)
+    ordered = ExportTask(5, "upsert", src, tgt, "UPDATE", None, None, '["id"]', order_by="v")
+    run = run_export(spark, ordered, dt.date(2024, 3, 1), log, metrics)
+    assert (run.input_rows, run.output_rows) == (4, 3)
+    assert _rows(spark.table(tgt)) == [(1, "a", None), (2, "c", None), (3, "d", None)]
+    states = sorted((r.task_id, r.state) for r in spark.table(log).collect())
+    assert states == [(1, "success"), (2, "success"), (3, "failure"), (4, "failure"), (5, "success")]
+    assert spark.table(metrics).count() == 3
