@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.jobs.common import LANDING_COLUMNS, MEMBER_COLUMNS, MEMBER_KEY, MEMBER_TIME, TRADE_COLUMNS
+from landfall.functions.timeutil import midnight_before
+from landfall.jobs.common import MEMBER_COLUMNS, MEMBER_KEY, MEMBER_TIME, TRADE_COLUMNS
 from landfall.operators import extract, landing
 from landfall.sources import jdbc
 from landfall.sources.files import read_table
@@ -119,7 +120,7 @@ def fill_null_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_time_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The NULL-time fill value of each source time column."""
-    fallback = extract.midnight_before(FILL_FALLBACK_DAY)
+    fallback = midnight_before(FILL_FALLBACK_DAY)
 
     def one(table: str, column: str) -> DataFrame:
         return read_table(spark, data_dir, table).agg(
