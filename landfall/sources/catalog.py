@@ -97,3 +97,29 @@ def type_code_sql(column: str) -> str:
     """A Spark SQL CASE mapping a dictionary type name to its JDBC code (OTHER when unknown)."""
     branches = " ".join(f"WHEN '{name}' THEN {code}" for name, code in NAME_TO_CODE.items())
     return f"CASE UPPER({column}) {branches} ELSE {OTHER} END"
+
+
+def constraints_sql(source: JdbcSource, schema_name: str) -> str:
+    """Dictionary query listing key constraints column by column, in the ``key_constraint`` layout."""
+    owner = sql_literal(schema_name)
+    if source.vendor == "oracle":
+        return ("SELECT c.OWNER AS db_name, c.TABLE_NAME AS table_name, c.CONSTRAINT_NAME AS constraint_name, "
+                "CASE c.CONSTRAINT_TYPE WHEN 'P' THEN 'PRIMARY KEY' WHEN 'U' THEN 'UNIQUE' "
+                "WHEN 'R' THEN 'FOREIGN KEY' ELSE c.CONSTRAINT_TYPE END AS constraint_type, "
+                "k.COLUMN_NAME AS column_name, k.POSITION AS position "
+                "FROM ALL_CONSTRAINTS c JOIN ALL_CONS_COLUMNS k "
+                "ON k.OWNER = c.OWNER AND k.CONSTRAINT_NAME = c.CONSTRAINT_NAME "
+                f"WHERE c.OWNER = {owner} AND c.CONSTRAINT_TYPE IN ('P', 'U', 'R')")
+    return ("SELECT k.TABLE_SCHEMA AS db_name, k.TABLE_NAME AS table_name, k.CONSTRAINT_NAME AS constraint_name, "
+            "t.CONSTRAINT_TYPE AS constraint_type, k.COLUMN_NAME AS column_name, k.ORDINAL_POSITION AS position "
+            "FROM information_schema.KEY_COLUMN_USAGE k JOIN information_schema.TABLE_CONSTRAINTS t "
+            "ON t.CONSTRAINT_SCHEMA = k.CONSTRAINT_SCHEMA AND t.TABLE_NAME = k.TABLE_NAME "
+            "AND t.CONSTRAINT_NAME = k.CONSTRAINT_NAME "
+            f"WHERE k.TABLE_SCHEMA = {owner}")
+
+
+def source_constraints(spark: SparkSession, source: JdbcSource, schema_name: str) -> DataFrame:
+    """Key constraints of one database schema, one row per constraint column (primary-key discovery)."""
+    return source.query(spark, constraints_sql(source, schema_name)).selectExpr(
+        "db_name", "table_name", "constraint_name", "constraint_type", "column_name",
+        "CAST(position AS INT) AS position")
