@@ -48,9 +48,17 @@ def build_session(master: str | None = None, app_name: str = "landfall",
     return builder.getOrCreate()
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder set on the SparkContext, when the session has a local context."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output: the session's checkpoint folder, else its warehouse."""
-    checkpoint = spark.sparkContext.getCheckpointDir()
+    checkpoint = _context_checkpoint_dir(spark)
     if checkpoint:
         return checkpoint.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -61,12 +69,16 @@ def shared_root(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable: keep the cluster's folder, or set one under the warehouse."""
-    current = spark.sparkContext.getCheckpointDir()
+    current = _context_checkpoint_dir(spark)
     if current:
         return current
     root = spark.conf.get("spark.checkpoint.dir", None) or (
         spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
-    spark.sparkContext.setCheckpointDir(root)
+    try:
+        spark.sparkContext.setCheckpointDir(root)
+    except Exception:
+        # A remote session has no local context; the server's checkpoint setting applies.
+        return root
     return spark.sparkContext.getCheckpointDir()
 
 
