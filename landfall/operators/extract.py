@@ -123,6 +123,33 @@ def watermark(landing: DataFrame | None, ts: str, run_at: str | dt.datetime,
     return watermark_frame(landing, ts, run_at, policy).first()["lower_bound"]
 
 
+def landed_days(spark: SparkSession, table: str) -> list[str]:
+    """The ``ods_date`` values a partitioned landing table holds, from catalog metadata (no data read)."""
+    days = set()
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        for part in row[0].split("/"):
+            name, _, value = part.partition("=")
+            if name == PARTITION_COLUMN:
+                days.add(value)
+    return sorted(days)
+
+
+def latest_watermark(spark: SparkSession, table: str, ts: str, run_at: str | dt.datetime) -> dt.datetime:
+    """The LATEST-policy bound read from a catalog landing table, newest partition first.
+
+    Partition values come from the catalog; each probe reads one partition's
+    time column, and the first partition before the run date that has a time
+    settles it. A long history is therefore not scanned to find one value.
+    """
+    day = day_text(as_datetime(run_at))
+    history = spark.table(table)
+    for candidate in reversed([d for d in landed_days(spark, table) if d < day]):
+        found = history.filter(F.col(PARTITION_COLUMN) == F.lit(candidate)).agg(F.max(ts)).first()[0]
+        if found is not None:
+            return found
+    return midnight_before(run_at)
+
+
 def run_day(run_at: str | dt.datetime | dt.date) -> str:
     return day_text(as_date(run_at))
 

@@ -115,12 +115,15 @@ def _extract(spark: SparkSession, task: IngestTask, source: DataFrame, run_at: d
         lower = midnight_before(run_at)
         rows = extract.incremental(source, ts, lower, run_at, include_lower=True)
         return "window", landing.stamp_run_date(rows, run_day), lower
-    history = spark.table(task.landing_table)
-    lower = extract.watermark(history, ts, run_at, task.watermark_policy)
+    policy = extract.WatermarkPolicy(task.watermark_policy)
+    if policy is extract.WatermarkPolicy.LATEST:
+        lower = extract.latest_watermark(spark, task.landing_table, ts, run_at)
+    else:
+        lower = extract.watermark(spark.table(task.landing_table), ts, run_at, policy)
     # A fixed window's lower bound comes from the clock and is the previous
     # window's upper bound, so it is included; a bound taken from landed data
     # was itself landed and stays strict.
-    fixed = extract.WatermarkPolicy(task.watermark_policy) is extract.WatermarkPolicy.FIXED
+    fixed = policy is extract.WatermarkPolicy.FIXED
     rows = extract.incremental(source, ts, lower, run_at, include_lower=fixed)
     return "delta", landing.stamp_run_date(rows, run_day), lower
 

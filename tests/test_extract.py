@@ -62,3 +62,18 @@ def test_filters_reach_the_scan(spark, small_dir):
     plan = extract.incremental(trades, "create_time", "2025-12-30 02:00:00", "2025-12-31 02:00:00") \
         ._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(create_time), GreaterThan(create_time" in plan
+
+
+def test_latest_watermark_from_partitions_matches_aggregate(spark):
+    from landfall.session import scratch_database
+
+    db = scratch_database(spark, "wm")
+    table = f"`{db}`.`t`"
+    rows = [(1, T(2024, 1, 1, 10), "2024-01-01"), (2, T(2024, 1, 2, 1, 0, 0, 500000), "2024-01-02"),
+            (3, None, "2024-01-03"), (4, T(2024, 1, 9), "2024-01-09")]
+    landing.land_create(spark.createDataFrame(rows, "id bigint, ts timestamp_ntz, ods_date string"), table)
+    for run_at in ["2024-01-02 02:00:00", "2024-01-04 02:00:00", "2024-01-09 02:00:00", "2024-01-01 02:00:00",
+                   "2024-02-01 02:00:00"]:
+        assert extract.latest_watermark(spark, table, "ts", run_at) == \
+            extract.watermark(spark.table(table), "ts", run_at, "latest")
+    assert extract.landed_days(spark, table) == ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-09"]
