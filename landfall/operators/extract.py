@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.timeutil import as_date, as_datetime, day_text, midnight_before, ntz
+from landfall.operators.landing import landed_days
 
 PARTITION_COLUMN = "ods_date"
 
@@ -123,17 +124,6 @@ def watermark(landing: DataFrame | None, ts: str, run_at: str | dt.datetime,
     return watermark_frame(landing, ts, run_at, policy).first()["lower_bound"]
 
 
-def landed_days(spark: SparkSession, table: str) -> list[str]:
-    """The ``ods_date`` values a partitioned landing table holds, from catalog metadata (no data read)."""
-    days = set()
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        for part in row[0].split("/"):
-            name, _, value = part.partition("=")
-            if name == PARTITION_COLUMN:
-                days.add(value)
-    return sorted(days)
-
-
 def latest_watermark(spark: SparkSession, table: str, ts: str, run_at: str | dt.datetime) -> dt.datetime:
     """The LATEST-policy bound read from a catalog landing table, newest partition first.
 

@@ -101,10 +101,20 @@ def land_create_empty(spark: SparkSession, schema: StructType, table: str,
     return spark.table(table)
 
 
+def landed_days(spark: SparkSession, table: str) -> list[str]:
+    """The ``ods_date`` values of a landing table's partitions, from catalog metadata (no data read)."""
+    days = set()
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        for part in row[0].split("/"):
+            name, _, value = part.partition("=")
+            if name == PARTITION_COLUMN:
+                days.add(value)
+    return sorted(days)
+
+
 def later_partition_exists(spark: SparkSession, table: str, day: str) -> bool:
-    """True when the table holds a partition dated after ``day`` (a partition-pruned probe)."""
-    return not (spark.table(table).select(PARTITION_COLUMN)
-                .filter(F.col(PARTITION_COLUMN) > F.lit(day)).limit(1).isEmpty())
+    """True when the table holds a partition dated after ``day``, empty partitions included."""
+    return any(d > day for d in landed_days(spark, table))
 
 
 def overwrite_day(df: DataFrame, table: str, day: str, force: bool = False) -> None:

@@ -76,4 +76,4 @@ def test_latest_watermark_from_partitions_matches_aggregate(spark):
                    "2024-02-01 02:00:00"]:
         assert extract.latest_watermark(spark, table, "ts", run_at) == \
             extract.watermark(spark.table(table), "ts", run_at, "latest")
-    assert extract.landed_days(spark, table) == ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-09"]
+    assert landing.landed_days(spark, table) == ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-09"]
