@@ -131,3 +131,11 @@ def test_export_task_modes_log_and_measure(spark):
     states = sorted((r.task_id, r.state) for r in spark.table(log).collect())
     assert states == [(1, "success"), (2, "success"), (3, "failure"), (4, "failure"), (5, "success")]
     assert spark.table(metrics).count() == 3
+
+
+def test_upsert_keeps_null_key_target_rows(spark):
+    tgt = spark.createDataFrame([(None, "orphan", "n0"), (1, "a", "n1"), (1, "a2", "n1b")], "K int, V string, NOTE string")
+    batch = spark.createDataFrame([(1, "new"), (None, "null-key")], "K int, V string")
+    out = export.upsert_result(tgt, batch, ["K"])
+    assert _rows(out) == _rows(spark.createDataFrame(
+        [(None, "orphan", "n0"), (1, "new", "n1"), (1, "new", "n1b"), (None, "null-key", None)], tgt.schema))
