@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from landfall.functions.timeutil import as_datetime, day_text, midnight_before
 from landfall.operators import extract, landing
 from landfall.operators.views import Mode
-from landfall.plans.ledger import append_run_log, append_run_metric
+from landfall.plans.ledger import append_run_log, append_run_metric, row_bytes
 from landfall.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -67,15 +67,6 @@ class IngestRun:
     metric: dict = field(default_factory=dict)
 
 
-def row_bytes(df: DataFrame) -> F.Column:
-    """Aggregate: bytes of the rows' values in text form (NULLs count 0)."""
-    sizes = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns]
-    total = sizes[0]
-    for s in sizes[1:]:
-        total = total + s
-    return F.sum(total.cast("bigint"))
-
-
 def table_location(spark: SparkSession, table: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter(F.col("col_name") == "Location").collect()
     return rows[0]["data_type"].rstrip("/")
