@@ -28,3 +28,24 @@ def test_history_then_deltas_land_every_row_once(spark, stamps):
     # Rows stamped exactly on a data-derived watermark are read by the delta that set it, not again.
     want = sorted(i for i, ts in enumerate(stamps) if ts is None or ts < cutoff)
     assert landed == want
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+keys_and_values = st.lists(st.tuples(st.integers(min_value=0, max_value=6), st.integers(min_value=0, max_value=3),
+                                     st.sampled_from(["a", "b", None])), min_size=0, max_size=12)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(keys_and_values, keys_and_values)
+def test_rerunning_an_upsert_changes_nothing(spark, target_rows, batch_rows):
+    from landfall.operators.export import one_per_key, upsert_result
+
+    target = spark.createDataFrame([(k, v, "keep") for k, _, v in target_rows], "K int, V string, NOTE string")
+    batch = one_per_key(spark.createDataFrame(batch_rows, "K int, T int, V string"), ["K"], "T").drop("T")
+    once = upsert_result(target, batch, ["K"])
+    twice = upsert_result(once, batch, ["K"])
+    assert _rows(twice) == _rows(once)
+    assert once.count() == target.count() + batch.join(target.select("K").distinct(), "K", "left_anti").count()
