@@ -48,24 +48,21 @@ def distinct_values_window(df: DataFrame, column: str, ts: str, begin, end) -> D
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: rows, NULLs and exact distinct non-NULL values.
+    """Per column: rows, NULLs and exact distinct non-NULL values (strings exact, decimals by value).
 
-    The table is unpivoted to (column, value-as-text) once; partial aggregation
-    on (column, value) collapses repeats before the shuffle. Text forms compare
-    strings exactly and decimals by value.
+    One aggregate over the table: Spark plans the per-column distinct counts
+    together (one expanded pass with partial aggregation before the shuffle),
+    values keep their own types, and only one row comes back.
     """
     cols = df.columns
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
-    ])).alias("_lf_cell")).select("_lf_cell.*")
-    per_value = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_lf_n"))
-    order = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
-    return (per_value.groupBy("column_name")
-            .agg(F.sum("_lf_n").cast("bigint").alias("row_count"),
-                 F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_lf_n"))), F.lit(0))
-                 .cast("bigint").alias("null_count"),
-                 F.count("value").alias("distinct_count"))
-            .orderBy(order[F.col("column_name")]))
+    row = df.agg(F.count(F.lit(1)).alias("_lf_n"),
+                 *[F.count(F.col(c)).alias(f"_lf_v{i}") for i, c in enumerate(cols)],
+                 *[F.countDistinct(F.col(c)).alias(f"_lf_d{i}") for i, c in enumerate(cols)])
+    return row.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col("_lf_n").alias("row_count"),
+                 (F.col("_lf_n") - F.col(f"_lf_v{i}")).alias("null_count"),
+                 F.col(f"_lf_d{i}").alias("distinct_count"))
+        for i, c in enumerate(cols)])))
 
 
 def approx_cardinality(df: DataFrame, lg_k: int = 14) -> DataFrame:
