@@ -27,6 +27,7 @@ from landfall.functions.dates import expand_filter, expand_filter_column
 from landfall.operators.joins import attach_by_key
 
 MATCHED = "_lf_matched"
+HOT_SHARE = 0.01  # target keys holding at least this share of the rows are spread over salted tasks
 JSON_STRING_ARRAY = r'^\s*\[\s*(?:"(?:[^"\\]|\\.)*"\s*(?:,\s*"(?:[^"\\]|\\.)*"\s*)*)?\]\s*$'
 
 
@@ -73,15 +74,15 @@ def upsert_result(target: DataFrame, batch: DataFrame, keys: list[str], unique_t
     batch's non-key columns and keeps the rest; target rows with a NULL key part
     match nothing. Batch keys that match no target row are inserted, with
     target-only columns NULL. Nothing is deleted. Repeated target keys are all
-    updated; unless the target's keys are known to be unique, a hot key is
-    spread by the salted join.
+    updated; unless the target's keys are known to be unique, keys holding 1%
+    or more of the target are spread by a salted join.
     """
     payload = [c for c in batch.columns if c not in keys]
     incoming = batch.select(*keys, *[F.col(c).alias(f"_lf_b_{c}") for c in payload], F.lit(True).alias(MATCHED))
     if unique_target:
         updated = target.join(incoming, keys, "left")
     else:
-        updated = attach_by_key(target, incoming, keys, "left")
+        updated = attach_by_key(target, incoming, keys, "left", hot_share=HOT_SHARE)
     out_cols = []
     for c in target.columns:
         if c in payload:
@@ -136,7 +137,7 @@ def upsert_preview(target: DataFrame, batch: DataFrame, key: str, ts: str) -> Da
                .agg(F.countDistinct(F.struct(*[F.col(c) for c in batch.columns])).alias("_lf_n"),
                     F.first(F.struct(*[F.col(c) for c in compare])).alias("_lf_w")))
     tgt = target.select(key, F.struct(*[F.col(c) for c in compare]).alias("_lf_t"))
-    per_key = (attach_by_key(tgt, winners.select(key, "_lf_w"), [key], "inner")
+    per_key = (attach_by_key(tgt, winners.select(key, "_lf_w"), [key], "inner", hot_share=HOT_SHARE)
                .groupBy(key).agg(F.max(F.when(F.col("_lf_t").eqNullSafe(F.col("_lf_w")), 0).otherwise(1))
                                  .alias("_lf_diff")))
     action = (F.when(F.col("_lf_n") >= 2, F.lit("conflict"))
