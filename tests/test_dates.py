@@ -48,3 +48,27 @@ def test_registry_expansion(spark):
     out = {r.id: (r.expanded, r.status) for r in expand_task_filters(tasks, "2026-01-01").collect()}
     assert out == {1: ("a='2026-01-02'", "ok"), 2: (None, "no_filter"), 3: (None, "no_filter"),
                    4: (None, "error"), 5: ("x=1 AND y='20260101'", "ok")}
+
+
+def test_column_expansion_matches_driver_expansion(spark):
+    from pyspark.sql import functions as F
+
+    from landfall.functions.dates import expand_filter_column
+
+    patterns = ["yyyy-MM-dd", "yyyyMMdd", "yy/M/d", "dd MMM yyyy", "MMMM", "MMMMM", "YYYY", "y", "yyy", "yyyyy",
+                "ddd", "M", "d", "[yyyy]", "yyyy-ww", "E", "", "a.b"]
+    filters = [f"x=date('{p}')" for p in patterns] + [
+        "a=date('yyyy') and b=date('MM') or c=date('dd')", "d=to_date('2024-01-01')", "d = date( 'yyyy' )",
+        "DATE('yyyy')", "", "  ", None, "plain = 1", "x=date('yyyy')tail", "_date('yyyy')", "1date('yyyy')"]
+    rows = [(i, f, off) for i, f in enumerate(filters) for off in (None, -1, 45)]
+    df = spark.createDataFrame(rows, "id int, f string, off int")
+    got = {(r.id, r.off): (r.x.expanded, r.x.status)
+           for r in df.select("id", "off", expand_filter_column(F.col("f"), F.col("off"), "2026-01-01").alias("x"))
+           .collect()}
+    for i, f, off in rows:
+        try:
+            text = expand_filter(f, dt.date(2026, 1, 1), off)
+            want = (text, "ok") if text is not None else (None, "no_filter")
+        except MacroError:
+            want = (None, "error")
+        assert got[(i, off)] == want, (f, off)
