@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 # Settings the library relies on: adaptive execution (runtime broadcast
 # conversion, partition coalescing and skew-join splitting), NTZ-friendly UTC
-# session time, Arrow transfer for the few pandas helpers, and the static
+# session time, Arrow transfer for pandas interchange, and the static
 # partition-overwrite mode that makes a day rerun replace exactly one day.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
