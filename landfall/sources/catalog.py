@@ -61,22 +61,27 @@ def warehouse_columns(spark: SparkSession, databases: list[str], side: str = "la
     return spark.createDataFrame(rows, INVENTORY)
 
 
+def columns_sql(source: JdbcSource, schema_name: str) -> str:
+    """Dictionary query listing every column of one schema, in the inventory layout (without type codes).
+
+    Oracle lists ``ALL_TAB_COLUMNS``; other vendors the standard ``information_schema``.
+    """
+    if source.vendor == "oracle":
+        return ("SELECT 'source' AS side, OWNER AS db_name, TABLE_NAME AS table_name, COLUMN_ID AS ordinal, "
+                "COLUMN_NAME AS column_name, DATA_TYPE AS type_name, CAST(NULL AS VARCHAR2(1)) AS \"comment\" "
+                f"FROM ALL_TAB_COLUMNS WHERE OWNER = {sql_literal(schema_name)}")
+    return ("SELECT 'source' AS side, TABLE_SCHEMA AS db_name, TABLE_NAME AS table_name, "
+            "ORDINAL_POSITION AS ordinal, COLUMN_NAME AS column_name, UPPER(DATA_TYPE) AS type_name, "
+            "COLUMN_COMMENT AS comment FROM information_schema.COLUMNS "
+            f"WHERE TABLE_SCHEMA = {sql_literal(schema_name)}")
+
+
 def source_columns(spark: SparkSession, source: JdbcSource, schema_name: str) -> DataFrame:
     """Every column of the tables in one database schema, read from the database dictionary.
 
-    Type codes are derived from the dictionary's type names. Oracle lists
-    ``ALL_TAB_COLUMNS``; other vendors the standard ``information_schema``.
+    Type codes are derived from the dictionary's type names.
     """
-    if source.vendor == "oracle":
-        sql = ("SELECT 'source' AS side, OWNER AS db_name, TABLE_NAME AS table_name, COLUMN_ID AS ordinal, "
-               "COLUMN_NAME AS column_name, DATA_TYPE AS type_name, CAST(NULL AS VARCHAR2(1)) AS \"comment\" "
-               f"FROM ALL_TAB_COLUMNS WHERE OWNER = {sql_literal(schema_name)}")
-    else:
-        sql = ("SELECT 'source' AS side, TABLE_SCHEMA AS db_name, TABLE_NAME AS table_name, "
-               "ORDINAL_POSITION AS ordinal, COLUMN_NAME AS column_name, UPPER(DATA_TYPE) AS type_name, "
-               "COLUMN_COMMENT AS comment FROM information_schema.COLUMNS "
-               f"WHERE TABLE_SCHEMA = {sql_literal(schema_name)}")
-    listed = source.query(spark, sql)
+    listed = source.query(spark, columns_sql(source, schema_name))
     return listed.selectExpr("side", "db_name", "table_name", "CAST(ordinal AS INT) AS ordinal", "column_name",
                              f"CAST({type_code_sql('type_name')} AS INT) AS type_code", "type_name", "comment")
 
