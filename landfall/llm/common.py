@@ -30,3 +30,11 @@ def uniform(*columns: Column | str, seed: int) -> Column:
     """A number above 0 and below 1 that depends on nothing but the columns' values and the seed."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12)
     return (bits.cast("double") + 0.5) / float(1 << 52)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with as many underscores after it as no column of the table has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.common import settled, table, uniform, word_count
+from landfall.llm.common import free_name, settled, table, uniform, word_count
 
 #: Steps in which a source's keys are first summed; only the step that holds the cut is sorted row by row.
 STEPS = 4096
@@ -42,10 +42,10 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
           quality: Column | None = None, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
-          most: float = 2.0, seed: int = 1) -> DataFrame:
+          most: float = 2.0, seed: int = 1, into: str = "mix") -> DataFrame:
     """Add to each document how often a mix of the sources takes it.
 
-    New column ``mix``: a struct of size (words of the text), source_size, target
+    New column ``into``: a struct of size (words of the text), source_size, target
     (both of the document's source) and copies. ``quality`` is a document's positive
     sampling weight. Each source first gives whole epochs, as often as its target
     holds all its words; the rest comes from the documents with the smallest
@@ -73,16 +73,24 @@ def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     last = rows.join(cut, "group").where("step = cut_step")
     reached = F.col("before") + F.sum("size").over(Window.partitionBy("group").orderBy("key")) - F.col("size") / 2
     last = last.withColumn("reached", reached).where("reached <= rest").groupBy("group").agg(F.max("key").alias("cut_key"))
-    plan = plan.join(cut.select("group", "cut_step"), "group", "left").join(last, "group", "left").select(
-        F.col("group").alias("_group"), F.struct("source_size", "target", "epochs", "cut_step", "cut_key").alias("_plan"))
-
-    out = docs.withColumn("_own", own).join(plan, F.col("_own.group") == F.col("_group"))
-    chosen = (F.col("_own.step") < F.col("_plan.cut_step")) | (
-        (F.col("_own.step") == F.col("_plan.cut_step")) & (F.col("_own.key") <= F.col("_plan.cut_key")))
-    copies = F.col("_plan.epochs") + F.coalesce(chosen, F.lit(False)).cast("long")
-    mix = F.struct(F.col("_own.size").alias("size"), F.col("_plan.source_size").alias("source_size"),
-                   F.col("_plan.target").alias("target"), copies.cast("long").alias("copies"))
-    return out.select(*[docs[c] for c in docs.columns], mix.alias("mix"))
+    plan = plan.join(cut.select("group", "cut_step"), "group", "left").join(last, "group", "left")
+    own_, group_, plan_ = (free_name(docs, x) for x in ("_own", "_group", "_plan"))
+    plan = plan.select(F.col("group").alias(group_), F.struct("source_size", "target", "epochs", "cut_step", "cut_key").alias(plan_))
+
+    out = docs.withColumn(own_, own).join(plan, F.col(own_)["group"] == F.col(group_))
+    mine, its = F.col(own_), F.col(plan_)
+    chosen = (mine["step"] < its["cut_step"]) | ((mine["step"] == its["cut_step"]) & (mine["key"] <= its["cut_key"]))
+    copies = its["epochs"] + F.coalesce(chosen, F.lit(False)).cast("long")
+    mix = F.struct(mine["size"].alias("size"), its["source_size"].alias("source_size"), its["target"].alias("target"), copies.cast("long").alias("copies"))
+    return out.select(*[F.col(f"`{c}`") for c in docs.columns], mix.alias(into))
+
+
+def mixture(docs: DataFrame, **options) -> DataFrame:
+    """The rows of the mix: each document as often as ``mixed`` takes it, with its own columns."""
+    into = free_name(docs, "mix")
+    taken = mixed(docs, into=into, **options).where(F.col(into)["copies"] > 0)
+    nth = free_name(taken, "nth")
+    return taken.withColumn(nth, F.explode(F.sequence(F.lit(1).cast("long"), F.col(into)["copies"]))).drop(nth, into)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.common import settled, table
+from landfall.llm.common import free_name, settled, table
 from landfall.llm.components import connected_components
 from landfall.llm.shingles import mix, shingle_sets
 
@@ -213,6 +213,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                       (F.col("id") == component).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """One document of each group of near copies, the one with the smallest id, with all its columns.
+
+    Of rows that repeat an id the first by text stays.
+    """
+    kept = near_duplicates(docs, id_column, text_column, **options).where("kept").select(id_column).distinct()
+    nth = free_name(docs, "nth")
+    first = F.row_number().over(Window.partitionBy(id_column).orderBy(text_column))
+    return docs.join(kept, id_column, "left_semi").withColumn(nth, first).where(F.col(nth) == 1).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its group of near copies at a similarity of 0.85."""
     return near_duplicates(table(spark, sf_dir, "documents"), percent=85)

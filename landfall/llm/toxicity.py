@@ -125,8 +125,8 @@ def fit_toxicity(texts: list[str], labels: list[int]) -> ToxicityModel:
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    label_column: str = "toxic") -> DataFrame:
-    """Add a column toxicity from 0 to 1 to all documents; 0.3 is the calibrated cut.
+                    label_column: str = "toxic", into: str = "toxicity") -> DataFrame:
+    """Add a column ``into`` from 0 to 1 to all documents; 0.3 is the calibrated cut.
 
     Labels come from ``labels``, which may cover a part of the documents. Null and
     empty texts have no windows and score low. Every window of a text counts.
@@ -138,7 +138,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.scores(texts.fillna("").tolist()))
 
-    return docs.withColumn("toxicity", score(F.col(text_column)))
+    return docs.withColumn(into, score(F.col(text_column)))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
