@@ -27,8 +27,6 @@ BASE = 1.2
 ZERO = 24
 #: How far below the wanted similarity an estimate may lie before a pair is dropped: five standard errors.
 SLACK = 0.12
-#: Bits in which the lowest bits of two sketches may differ; at similarity 0.8 they differ in 27 with deviation 5.
-BITS_APART = 56
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -108,15 +106,21 @@ def sketches(docs: DataFrame, words: int = 5) -> DataFrame:
         run, "id long, n_shingles long, sum1 long, sum2 long, sketch binary")
 
 
+def _most_apart(similarity: float) -> int:
+    """Registers in which two sketches of that similarity differ at most, but for one pair in 100,000."""
+    share = -2 * np.log1p(-(1 - similarity) / 2 * (BASE - 1) / BASE) / np.log(BASE)
+    return int(np.ceil(REGISTERS * share + 4.3 * np.sqrt(REGISTERS * share * (1 - share))))
+
+
 def _lowest_bits(classes: DataFrame) -> DataFrame:
-    """Each sketch's lowest register bits as whole numbers, which a join can compare quickly."""
-    names = [f"bits{k}" for k in range(REGISTERS // 64)]
+    """The two lowest bits of all registers as whole numbers, which a join can compare quickly."""
+    names = [f"{kind}{k}" for kind in ("ones", "twos") for k in range(REGISTERS // 64)]
 
     def run(batches):
         for batch in batches:
             if batch.num_rows:
                 sketch = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, REGISTERS)
-                bits = np.packbits(sketch & 1, axis=1).view(np.int64)
+                bits = np.hstack([np.packbits(sketch >> k & 1, axis=1).view(np.int64) for k in (0, 1)])
                 yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, bits.T.copy())], ["id", *names])
 
     return classes.select("id", "sketch").mapInArrow(run, ", ".join(["id long", *(f"{n} long" for n in names)]))
@@ -197,9 +201,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     now = now.select("key", "id", F.coalesce("component", "id").alias("component"))
     mixed = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rest = settled(now.join(mixed.select("key"), "key").join(_lowest_bits(classes), "id"))
-    apart = " + ".join(f"bit_count(x.bits{k} ^ y.bits{k})" for k in range(REGISTERS // 64))
+    apart = " + ".join(f"bit_count((x.ones{k} ^ y.ones{k}) | (x.twos{k} ^ y.twos{k}))" for k in range(REGISTERS // 64))
     more = rest.alias("x").join(rest.alias("y"), F.expr(
-        f"x.key = y.key and x.component < y.component and {apart} <= {BITS_APART}"))
+        f"x.key = y.key and x.component < y.component and {apart} <= {_most_apart(percent / 100)}"))
     more = more.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     more = _likely(more.join(tried, ["a", "b"], "left_anti"), classes, least)
     links = links.union(_confirmed(more, texts, words, percent))
