@@ -25,8 +25,10 @@ REGISTERS = 256
 BASE = 1.2
 #: Register of the number 1; larger numbers, from sets of a few shingles, lie below it.
 ZERO = 24
-#: How far below the wanted similarity an estimate may lie before a pair is dropped: five standard errors.
-SLACK = 0.12
+#: How far below the wanted similarity an estimate may lie before a pair is dropped: over four standard errors.
+SLACK = 0.1
+#: Members of a bucket that one task compares with as many others.
+BLOCK = 1000
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -112,18 +114,59 @@ def _most_apart(similarity: float) -> int:
     return int(np.ceil(REGISTERS * share + 4.3 * np.sqrt(REGISTERS * share * (1 - share))))
 
 
-def _lowest_bits(classes: DataFrame) -> DataFrame:
-    """The two lowest bits of all registers as whole numbers, which a join can compare quickly."""
-    names = [f"{kind}{k}" for kind in ("ones", "twos") for k in range(REGISTERS // 64)]
+def _between_groups(members: DataFrame, least: float) -> DataFrame:
+    """Pairs of one bucket and different groups whose estimated similarity isn't below ``least``.
+
+    ``members`` has key, band, id, component, n_shingles and sketch. Large buckets are
+    cut into blocks that meet in pairs, each in a task of its own; a pair is returned
+    for the first band that it shares, once.
+    """
+    blocks = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = members.join(blocks, "key").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    members = members.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = members.select("key", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"), (F.col("own") <= F.col("met")).alias("left"),
+                             "band", "id", "component", "n_shingles", "sketch")
+    apart = _most_apart(least + SLACK)
+
+    def compared(unit: pa.Table):
+        """Both ids of the pairs found in the rows of one pair of blocks."""
+        left, band, same = unit["left"].to_numpy(), unit["band"][0].as_py(), unit["i"][0] == unit["j"][0]
+        ids, group, size = (unit[c].to_numpy() for c in ("id", "component", "n_shingles"))
+        sketch = np.frombuffer(b"".join(unit["sketch"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        other = np.flatnonzero(left if same else ~left)
+        for at in range(0, len(ids), 64):
+            own = np.arange(at, min(at + 64, len(ids)))
+            own = own[left[own]]
+            wanted = group[own][:, None] != group[other] if not same else group[own][:, None] < group[other]
+            if wanted.any():
+                wanted &= (sketch[own][:, None, :] != sketch[other][None, :, :]).sum(axis=2, dtype=np.int16) <= apart
+                x, y = np.nonzero(wanted)
+                x, y = own[x], other[y]
+                first = (sketch[x].view(np.uint64) == sketch[y].view(np.uint64)).argmax(axis=1) == band
+                x, y = x[first], y[first]
+                near = estimated_similarity(sketch[x], sketch[y], size[x], size[y]) >= least
+                yield ids[x[near]], ids[y[near]]
 
     def run(batches):
+        held = None
         for batch in batches:
-            if batch.num_rows:
-                sketch = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, REGISTERS)
-                bits = np.hstack([np.packbits(sketch >> k & 1, axis=1).view(np.int64) for k in (0, 1)])
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, bits.T.copy())], ["id", *names])
+            rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            if not rows.num_rows:
+                continue
+            names = np.stack([rows[c].to_numpy() for c in ("key", "i", "j")])
+            ends = [*(np.flatnonzero((names[:, 1:] != names[:, :-1]).any(axis=0)) + 1).tolist()]
+            for a, b in zip([0, *ends], ends):
+                yield from batches_of(compared(rows.slice(a, b - a)))
+            held = rows.slice(ends[-1] if ends else 0)
+        if held is not None:
+            yield from batches_of(compared(held))
+
+    def batches_of(pairs):
+        for a, b in pairs:
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    return classes.select("id", "sketch").mapInArrow(run, ", ".join(["id long", *(f"{n} long" for n in names)]))
+    return members.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(run, "a long, b long")
 
 
 def _likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
@@ -183,11 +226,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     bands = REGISTERS // 8
     keys = classes.select("id", F.array(*[F.xxhash64(F.lit(k), F.substring("sketch", 8 * k + 1, 8)) for k in range(bands)]).alias("keys"))
     keyed = keys.select("id", F.explode(F.arrays_zip(
-        F.col("keys").alias("key"), F.concat(F.slice("keys", 2, bands - 1), F.slice("keys", 1, 1)).alias("next"))).alias("k"))
-    keyed = keyed.select("id", F.col("k.key").alias("key"), F.col("k.next").alias("next"))
+        F.col("keys").alias("key"), F.array(*map(F.lit, range(bands))).alias("band"), F.concat(F.slice("keys", 2, bands - 1), F.slice("keys", 1, 1)).alias("next"))).alias("k"))
+    keyed = keyed.select("id", "k.key", "k.band", "k.next")
     order = Window.partitionBy("key").orderBy("next", "id")
     mates = settled(keyed.select(
-        "key", "id", F.lag("id").over(order).alias("before"), F.lead("id").over(order).alias("after"),
+        "key", "band", "id", F.lag("id").over(order).alias("before"), F.lead("id").over(order).alias("after"),
         F.first("id").over(order).alias("head")).where("before is not null or after is not null"))
     pairs = mates.where("before is not null").select("id", F.explode(F.array("before", "head")).alias("other"))
     pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).where("a < b").distinct()
@@ -197,15 +240,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = settled(_confirmed(tried, texts, words, percent))
 
     groups = connected_components(links)
-    now = mates.select("key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    now = now.select("key", "id", F.coalesce("component", "id").alias("component"))
+    now = mates.select("key", "band", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    now = now.select("key", "band", "id", F.coalesce("component", "id").alias("component"))
     mixed = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = settled(now.join(mixed.select("key"), "key").join(_lowest_bits(classes), "id"))
-    apart = " + ".join(f"bit_count((x.ones{k} ^ y.ones{k}) | (x.twos{k} ^ y.twos{k}))" for k in range(REGISTERS // 64))
-    more = rest.alias("x").join(rest.alias("y"), F.expr(
-        f"x.key = y.key and x.component < y.component and {apart} <= {_most_apart(percent / 100)}"))
-    more = more.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    more = _likely(more.join(tried, ["a", "b"], "left_anti"), classes, least)
+    rest = now.join(mixed.select("key"), "key").join(classes.select("id", "n_shingles", "sketch"), "id")
+    more = settled(_between_groups(rest, least).distinct().join(tried, ["a", "b"], "left_anti"))
     links = links.union(_confirmed(more, texts, words, percent))
 
     groups = connected_components(links)
