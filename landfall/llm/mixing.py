@@ -17,7 +17,7 @@ def prose_share(text: str) -> Column:
     """A quality weight from 0.05 to 1 that falls as the share of signs in a text rises."""
     full = F.length(text)
     signs = full - F.length(F.translate(text, _SIGNS, ""))
-    return F.coalesce(F.greatest(F.lit(0.05), 1 - 4 * signs / full), F.lit(0.05))
+    return F.coalesce(F.greatest(F.lit(0.05), 1 - 4 * signs / F.greatest(full, F.lit(1))), F.lit(0.05))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -69,11 +69,11 @@ def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     so_far = F.sum("words").over(Window.partitionBy("group").orderBy("step"))
     cut = steps.withColumn("before", so_far - F.col("words")).join(plan.select("group", "rest"), "group")
-    cut = cut.where("before <= rest and rest < before + words").select("group", F.col("step").alias("cut_step"), "before", "rest")
-    last = rows.join(cut, "group").where("step = cut_step")
+    cut = cut.where("before <= rest and rest < before + words").select("group", "step", "before", "rest")
+    last = rows.join(cut, ["group", "step"])
     reached = F.col("before") + F.sum("size").over(Window.partitionBy("group").orderBy("key")) - F.col("size") / 2
     last = last.withColumn("reached", reached).where("reached <= rest").groupBy("group").agg(F.max("key").alias("cut_key"))
-    plan = plan.join(cut.select("group", "cut_step"), "group", "left").join(last, "group", "left")
+    plan = plan.join(cut.select("group", F.col("step").alias("cut_step")), "group", "left").join(last, "group", "left")
     own_, group_, plan_ = (free_name(docs, x) for x in ("_own", "_group", "_plan"))
     plan = plan.select(F.col("group").alias(group_), F.struct("source_size", "target", "epochs", "cut_step", "cut_key").alias(plan_))
 
