@@ -80,9 +80,11 @@ def upsert_result(target: DataFrame, batch: DataFrame, keys: list[str], unique_t
     payload = [c for c in batch.columns if c not in keys]
     incoming = batch.select(*keys, *[F.col(c).alias(f"_lf_b_{c}") for c in payload], F.lit(True).alias(MATCHED))
     if unique_target:
-        updated = target.join(incoming, keys, "left")
-    else:
-        updated = attach_by_key(target, incoming, keys, "left", hot_share=HOT_SHARE)
+        # No key repeats on either side, so one outer join updates, keeps and inserts, reading each side once.
+        merged = target.join(incoming, keys, "full_outer")
+        return merged.select(*[F.when(F.col(MATCHED), F.col(f"_lf_b_{c}")).otherwise(F.col(c)).alias(c)
+                               if c in payload else F.col(c) for c in target.columns])
+    updated = attach_by_key(target, incoming, keys, "left", hot_share=HOT_SHARE)
     out_cols = []
     for c in target.columns:
         if c in payload:
@@ -159,7 +161,8 @@ def resolve_keys(tasks: DataFrame, key_sets: DataFrame, primary_keys: DataFrame)
     ``key_sets``: (``_lf_db``, ``_lf_table``, ``_lf_set``) of primary/unique keys,
     lower-cased and sorted; ``primary_keys``: (``_lf_db``, ``_lf_table``, ``pk_columns``).
     """
-    valid = F.col("pks").isNull() | F.col("pks").rlike(JSON_STRING_ARRAY)
+    # The pattern alone lets wrong escapes pass, which don't parse.
+    valid = F.col("pks").isNull() | (F.col("pks").rlike(JSON_STRING_ARRAY) & F.from_json("pks", "array<string>").isNotNull())
     parsed = F.when(F.col("pks").isNull(), F.array().cast("array<string>")).otherwise(
         F.from_json("pks", "array<string>"))
     t = (tasks.select("id", F.lower("sink_db").alias("_lf_db"), F.lower("sink_table").alias("_lf_table"),

@@ -71,9 +71,10 @@ def approx_cardinality(df: DataFrame, lg_k: int = 14) -> DataFrame:
     One HyperLogLog sketch per column (``2**lg_k`` buckets: about 0.8% relative
     standard error at the default), built per task and merged, so the cost is
     one pass and a few kilobytes per column whatever the table size. Values are
-    sketched in text form, so strings compare exactly and decimals by value.
+    sketched in text form, so strings compare exactly and decimals by value; the
+    sign before them makes an empty string count, which sketches skip.
     """
-    row = df.agg(*[F.hll_sketch_agg(F.col(c).cast("string"), lg_k).alias(c) for c in df.columns])
+    row = df.agg(*[F.hll_sketch_agg(F.concat(F.lit("="), F.col(c).cast("string")), lg_k).alias(c) for c in df.columns])
     return row.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"),
                  F.coalesce(F.hll_sketch_estimate(F.col(c)), F.lit(0)).cast("double").alias("estimate"))

@@ -111,7 +111,9 @@ def fit_linear(df: DataFrame, label: str, features: list[str]) -> list[tuple[str
             key = f"c_{a}_{b}" if i <= j else f"c_{b}_{a}"
             sxx[i, j] = row[key] or 0.0
     sxy = np.array([row[f"y_{a}"] or 0.0 for a in features])
-    beta = np.linalg.lstsq(sxx, sxy, rcond=None)[0]
+    # Features of very different size are solved in units of their own spread.
+    spread = np.sqrt(np.where(np.diag(sxx) > 0, np.diag(sxx), 1.0))
+    beta = np.linalg.lstsq(sxx / np.outer(spread, spread), sxy / spread, rcond=None)[0] / spread
     intercept = (row[f"m_{label}"] or 0.0) - float(sum(beta[i] * (row[f"m_{a}"] or 0.0)
                                                          for i, a in enumerate(features)))
     return [("intercept", float(intercept))] + [(a, float(beta[i])) for i, a in enumerate(features)]

@@ -239,7 +239,7 @@ def late_rows_per_day(landing: DataFrame, ts: str, since_day: str) -> DataFrame:
                                                                                    F.col(day))).over(before))
               .filter(F.col(day) > F.lit(since_day)).select(day, "window_start"))
     rows = landing.filter(F.col(day) > F.lit(since_day)).select(day, ts)
-    return (rows.join(starts, day)
+    return (rows.join(F.broadcast(starts), day)  # one row per landing day
             .groupBy(day, "window_start")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(F.col(ts) <= F.col("window_start"), 1)).alias("late_rows")))

@@ -154,6 +154,8 @@ def _run_ingest(spark: SparkSession, task: IngestTask, source: DataFrame, run_at
         written = f"{table_location(spark, task.landing_table)}/ods_date={run_day}"
     else:
         landing.land_create(observed, task.landing_table, task.sub_partitions)
+        if action != "history" and not task.sub_partitions:  # an empty load leaves an empty partition
+            spark.sql(f"ALTER TABLE {task.landing_table} ADD IF NOT EXISTS PARTITION (ods_date = '{run_day}')")
         written = table_location(spark, task.landing_table)
     stats = _observed(moved)
     if stats is None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ def publish_version(result: DataFrame, table: str, batch_id: int) -> None:
     """
     spark = result.sparkSession
     location = table_location(spark, table)
-    base = location.split("__b")[0]
+    base = re.sub(r"__b\d{12}_[0-9a-f]{8}$", "", location)
     version = f"{base}__b{batch_id:012d}"
     if location.startswith(version):
         return

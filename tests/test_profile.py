@@ -47,10 +47,10 @@ def test_approx_cardinality_within_tolerance(spark, sf_dir):
 
 def test_value_predicates_escape_and_cover_nulls():
     src = jdbc.JdbcSource("jdbc:mysql://h/db", "t")
-    preds = jdbc.value_predicates(src, "c", ["O'Brien", None, "x"])
-    assert preds == ["`c` = 'O''Brien'", "`c` = 'x'", "`c` IS NULL"]
-    many = jdbc.value_predicates(src, "c", [f"v{i}" for i in range(250)], max_parts=100)
-    assert len(many) == 101 and many[-1] == "`c` IS NULL"
+    assert jdbc.value_predicates(src, "c", ["A", "O'Brien", "x\\"]) == [
+        "`c` < 'O''Brien'", "`c` >= 'O''Brien' AND `c` < 'x\\\\'", "`c` >= 'x\\\\'", "`c` IS NULL"]
+    assert jdbc.value_predicates(src, "c", []) == ["`c` IS NOT NULL", "`c` IS NULL"]
+    assert "NTILE(100) OVER (ORDER BY v)" in jdbc.value_bounds_sql(src, "c", 100)
 
 
 def test_strategy_choice():
@@ -71,7 +71,7 @@ def test_vendor_split_sql():
     mysql = jdbc.JdbcSource("jdbc:mysql://h/db", "t")
     preds = jdbc.hash_predicates(mysql, ["a", "b"])
     assert len(preds) == 100
-    assert preds[0].startswith("(MOD(CAST(CONV(SUBSTRING(MD5(CONCAT(`a`, `b`)), 1, 15), 16, 10) AS UNSIGNED), 100) = 0")
+    assert preds[0].startswith("((MOD(CAST(CONV(SUBSTRING(MD5(CONCAT(`a`, `b`)), 1, 15), 16, 10) AS UNSIGNED), 100) = 0")
     assert preds[0].endswith("OR `a` IS NULL OR `b` IS NULL)")
     oracle = jdbc.JdbcSource("jdbc:oracle:thin:@h:1521/s", "T")
     assert """STANDARD_HASH("K", 'MD5')""" in jdbc.hash_predicates(oracle, ["K"])[5]
@@ -84,8 +84,7 @@ def test_value_split_parts_cover_each_row_once(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(["a", "O'Brien", None, "a", "b", None, "c"])],
                                "id int, area string")
     src = jdbc.JdbcSource("jdbc:mysql://h/db", "t")
-    values = [r.area for r in df.select("area").distinct().collect()]
-    preds = jdbc.value_predicates(src, "area", values, max_parts=2)
+    preds = jdbc.value_predicates(src, "area", ["O'Brien", "b"])
     seen = []
     for p in preds:
         seen += [r.id for r in df.filter(p).collect()]
