@@ -18,7 +18,7 @@ _PLAIN = re.compile(r"[ -~\nÀ-ÿ]*")
 #: Byte-level vocabularies spell each byte as one letter: those without a visible sign, in order, from 256 on.
 _SPELLED = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
 #: Words, and pieces of words, that a Python worker remembers; further ones are encoded each time.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
