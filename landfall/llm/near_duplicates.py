@@ -1,10 +1,10 @@
 """Near-duplicate documents by SetSketch registers.
 
-A sketch holds, for each of 256 registers, the smallest of the exponentially
+A sketch holds, for each of 512 registers, the smallest of the exponentially
 distributed numbers that a document's shingles draw there, rounded down to a
 power of ``BASE``. Equal shingles draw equal numbers, so sketches of overlapping
 sets agree in many registers, and the sketch of a union is the larger of both
-registers. Eight registers make a band; documents that share a band are
+registers. Eight of the first 256 registers make a band; documents that share a band are
 candidates. The likelihood of how often one sketch is above, below or equal to
 the other gives a joint estimate of the similarity, and what it doesn't rule out
 is decided on the full shingle sets.
@@ -21,12 +21,14 @@ from landfall.llm.common import free_name, settled, table
 from landfall.llm.components import connected_components
 from landfall.llm.shingles import mix, shingle_sets
 
-REGISTERS = 256
+REGISTERS = 512
+#: The first registers, which make the bands and a first quick comparison.
+BANDED = 256
 BASE = 1.2
 #: Register of the number 1; larger numbers, from sets of a few shingles, lie below it.
 ZERO = 24
 #: How far below the wanted similarity an estimate may lie before a pair is dropped: over four standard errors.
-SLACK = 0.1
+SLACK = 0.07
 #: Members of a bucket that one task compares with as many others.
 BLOCK = 1000
 
@@ -109,9 +111,9 @@ def sketches(docs: DataFrame, words: int = 5) -> DataFrame:
 
 
 def _most_apart(similarity: float) -> int:
-    """Registers in which two sketches of that similarity differ at most, but for one pair in 100,000."""
+    """Banded registers in which two sketches of that similarity differ at most, but for one pair in 100,000."""
     share = -2 * np.log1p(-(1 - similarity) / 2 * (BASE - 1) / BASE) / np.log(BASE)
-    return int(np.ceil(REGISTERS * share + 4.3 * np.sqrt(REGISTERS * share * (1 - share))))
+    return int(np.ceil(BANDED * share + 4.3 * np.sqrt(BANDED * share * (1 - share))))
 
 
 def _between_groups(members: DataFrame, least: float) -> DataFrame:
@@ -139,7 +141,7 @@ def _between_groups(members: DataFrame, least: float) -> DataFrame:
             own = own[left[own]]
             wanted = group[own][:, None] != group[other] if not same else group[own][:, None] < group[other]
             if wanted.any():
-                wanted &= (sketch[own][:, None, :] != sketch[other][None, :, :]).sum(axis=2, dtype=np.int16) <= apart
+                wanted &= (sketch[own][:, None, :BANDED] != sketch[other][None, :, :BANDED]).sum(axis=2, dtype=np.int16) <= apart
                 x, y = np.nonzero(wanted)
                 x, y = own[x], other[y]
                 first = (sketch[x].view(np.uint64) == sketch[y].view(np.uint64)).argmax(axis=1) == band
@@ -223,7 +225,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = settled(rows.where("n_shingles > 0").groupBy("sum1", "sum2", "n_shingles").agg(
         F.min("id").alias("id"), F.any_value("sketch").alias("sketch")))
 
-    bands = REGISTERS // 8
+    bands = BANDED // 8
     keys = classes.select("id", F.array(*[F.xxhash64(F.lit(k), F.substring("sketch", 8 * k + 1, 8)) for k in range(bands)]).alias("keys"))
     keyed = keys.select("id", F.explode(F.arrays_zip(
         F.col("keys").alias("key"), F.array(*map(F.lit, range(bands))).alias("band"), F.concat(F.slice("keys", 2, bands - 1), F.slice("keys", 1, 1)).alias("next"))).alias("k"))
