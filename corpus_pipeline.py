@@ -13,7 +13,7 @@ from landfall.llm.common import free_name, table
 from landfall.llm.mixing import mixture
 from landfall.llm.near_duplicates import without_near_duplicates
 from landfall.llm.packing import packed, token_pieces
-from landfall.llm.pseudonyms import pseudonymised
+from landfall.llm.pseudonyms import pseudonymised, session_key
 from landfall.llm.tokens import vocabulary
 from landfall.llm.toxicity import toxicity_scores
 from landfall.session import scratch_path
@@ -34,8 +34,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the place of personal data; the key is the session's, if it names one."""
-    return pseudonymised(docs, spark.conf.get("spark.landfall.pseudonym.key", "rotate-me"))
+    """Put pseudonyms in the place of personal data."""
+    return pseudonymised(docs, session_key(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -120,6 +120,11 @@ def pseudonymised(docs: DataFrame, key: str, text_column: str = "text") -> DataF
     return docs.withColumn(text_column, F.when(text.rlike(PERSONAL), F.array_join(pieces, "")).otherwise(text))
 
 
-def pseudonymised_documents(spark: SparkSession, sf_dir: str, key: str = "rotate-me") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The secret of the pseudonyms: the setting spark.landfall.pseudonym.key, or one for trials."""
+    return spark.conf.get("spark.landfall.pseudonym.key", "rotate-me")
+
+
+def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with their personal data replaced."""
-    return pseudonymised(table(spark, sf_dir, "documents").select("doc_id", "text"), key)
+    return pseudonymised(table(spark, sf_dir, "documents").select("doc_id", "text"), session_key(spark))
