@@ -15,8 +15,10 @@ PIECES = {
 }
 #: Texts with other characters are encoded as a whole: there the pieces might be cut elsewhere.
 _PLAIN = re.compile(r"[ -~\nÀ-ÿ]*")
+_CHARACTERS = [*map(chr, range(32, 127)), "\n", *map(chr, range(192, 256))]
 #: Byte-level vocabularies spell each byte as one letter: those without a visible sign, in order, from 256 on.
 _SPELLED = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
+_SPELLING = {c: c.encode().decode("latin-1").translate(_SPELLED) for c in _CHARACTERS}
 #: Words, and pieces of words, that a Python worker remembers; further ones are encoded each time.
 REMEMBERED = 200_000
 
@@ -51,11 +53,12 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.split, self.spaced = re.compile(PIECES[kind]).findall, kind == "byte"
+        self.written = [k.to_bytes(4, "little") for k in range(1 + max(self.tokenizer.get_vocab().values()))]
         self.pieces, self.words = _Remembered(self._piece), _Remembered(self._word)
 
     def _piece(self, piece: str) -> bytes:
-        spelled = piece.encode().decode("latin-1").translate(_SPELLED)
-        return np.array([t.id for t in self.model.tokenize(spelled)], dtype="<u4").tobytes()
+        spelled = "".join(map(_SPELLING.__getitem__, piece))
+        return b"".join([self.written[t.id] for t in self.model.tokenize(spelled)])
 
     def _word(self, word: str) -> bytes:
         return self._split(" " + word if self.spaced else word)
