@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.operators import drift
+from landfall.operators import drift, landing
 from landfall.plans import audit
 from landfall.plans.entry import plan_registry
 from landfall.session import scratch_database
@@ -13,6 +13,8 @@ from landfall.sources.files import read_table
 
 # Datasources whose DATE columns carry a time of day and are read as TIMESTAMP.
 WIDENING_DATASOURCES = [3, 7]
+# Landing partitions before this day are past a retention window of 30 days.
+RETAINED_SINCE = "2025-12-02"
 
 COLUMN_INVENTORY_SQL = """
 SELECT DISTINCT side, db_name, table_name, ordinal, column_name, type_code, type_name, comment FROM column_meta
@@ -224,3 +226,45 @@ def schema_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_task_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run of the ingest entry point for every registered task: which load each would run."""
     return plan_registry(read_table(spark, data_dir, "ingest_task"), _meta(spark, data_dir))
+
+
+EXPORT_COLUMN_DRIFT_SQL = """
+WITH w AS (
+  SELECT DISTINCT t.id AS task_id, c.column_name FROM export_task t JOIN column_meta c
+  ON c.side = 'landing' AND lower(c.db_name) = lower(t.source_db) AND lower(c.table_name) = lower(t.source_table)),
+g AS (SELECT DISTINCT task_id, column_name FROM target_column WHERE task_id IN (SELECT id FROM export_task))
+SELECT task_id, 'warehouse' AS side, column_name FROM w
+WHERE task_id IN (SELECT task_id FROM g)
+  AND NOT EXISTS (SELECT 1 FROM g WHERE g.task_id = w.task_id AND lower(g.column_name) = lower(w.column_name))
+UNION ALL
+SELECT task_id, 'target' AS side, column_name FROM g
+WHERE task_id IN (SELECT task_id FROM w)
+  AND NOT EXISTS (SELECT 1 FROM w WHERE w.task_id = g.task_id AND lower(w.column_name) = lower(g.column_name))
+"""
+
+LANDING_RETENTION_SQL = f"""
+SELECT db_name, table_name, ods_date, CAST(NULL AS BIGINT) AS version, count(*) AS files,
+       CAST(sum(size_bytes) AS BIGINT) AS bytes,
+       EXISTS (SELECT 1 FROM ingest_task t WHERE t.sink_db = f.db_name AND t.sink_table = f.table_name)
+       AND NOT EXISTS (SELECT 1 FROM ingest_task t WHERE t.sink_db = f.db_name AND t.sink_table = f.table_name
+                       AND t.mode <> 'COMPLETE') AS removable
+FROM storage_file f WHERE ods_date < '{RETAINED_SINCE}' GROUP BY db_name, table_name, ods_date
+UNION ALL
+SELECT db_name, table_name, NULL, version, count(*), CAST(sum(size_bytes) AS BIGINT), true
+FROM storage_file f WHERE ods_date IS NULL AND version < (
+  SELECT max(version) FROM storage_file n
+  WHERE n.ods_date IS NULL AND n.db_name = f.db_name AND n.table_name = f.table_name)
+GROUP BY db_name, table_name, version
+"""
+
+
+def export_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every export task's columns that its target lacks, and target columns that no export fills."""
+    return drift.export_column_drift(read_table(spark, data_dir, "export_task"), _meta(spark, data_dir),
+                                     read_table(spark, data_dir, "target_column"))
+
+
+def landing_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Old landing partitions and superseded export versions, with their sizes and whether they can go."""
+    return landing.retention_plan(read_table(spark, data_dir, "storage_file"),
+                                  read_table(spark, data_dir, "ingest_task"), RETAINED_SINCE)

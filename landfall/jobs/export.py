@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators import drift, export
+from landfall.plans.entry import open_export_rows
 from landfall.plans.export import ExportTask, run_export
 from landfall.session import scratch_database
 from landfall.sinks import catalog
@@ -25,6 +26,7 @@ BATCH_DAY = "2025-12-31"
 AS_OF = "2026-01-01"
 MACRO_PREDICATE = "ods_date>=date('yyyy-MM-01') and ods_date<=date('yyyy-MM-dd')"
 SCAN_PREDICATE = "status = 'active' AND ods_date >= '2025-12-25'"
+ROWS_TASK = "member_report"
 
 _BATCH_ANY = (f"SELECT member_id AS Member_Id, nick_name AS NICK_NAME, area_code, balance AS Balance, "
               f"status AS STATUS, update_time AS UPDATE_TIME FROM ods_member WHERE ods_date = '{BATCH_DAY}'")
@@ -39,6 +41,8 @@ DATE_MACRO_FILTER_SQL = "SELECT * FROM ods_member WHERE ods_date >= '2025-12-01'
 
 WAREHOUSE_SCAN_SQL = f"SELECT * FROM ods_member WHERE {SCAN_PREDICATE}"
 
+EXPORT_TASK_ROWS_SQL = "SELECT * FROM ods_member WHERE ods_date = '2025-12-25' AND status = 'active'"
+
 EXPORT_APPEND_SQL = f"""
 SELECT * FROM tgt_member_any
 UNION ALL
@@ -184,6 +188,12 @@ def warehouse_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.warehouse_scan(_history(spark, data_dir), SCAN_PREDICATE)
 
 
+def export_task_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members that the weekly report's export task would send, opened by the task's name."""
+    return open_export_rows(ROWS_TASK, read_table(spark, data_dir, "sync_export_task"),
+                            lambda _, table: read_table(spark, data_dir, table), AS_OF)
+
+
 def export_filter_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export task's filter expanded for one as-of date, with a status per task."""
     return export.expand_task_filters(read_table(spark, data_dir, "export_task"), AS_OF)

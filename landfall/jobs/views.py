@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.jobs.common import (LANDING_COLUMNS, MEMBER_COLUMNS, MEMBER_KEY, MEMBER_TIME,
-                                  TRADE_COLUMNS, TRADE_TIME)
+                                  TRADE_COLUMNS, TRADE_KEY, TRADE_TIME)
 from landfall.operators import views
+from landfall.operators.joins import as_of_join
+from landfall.plans.entry import open_current_view
 from landfall.sources.files import read_table
 
 SNAPSHOT_DAY = "2025-12-31"
 FIRST_LOAD_DAY = "2025-12-01"
 AS_OF_DAY = "2025-12-20"
+VIEW_TASK = "member_daily"
+PRIMARY_KEYS = {"src_member": [MEMBER_KEY], "src_trade": [TRADE_KEY]}
 
 _MEMBER_NON_KEY = ", ".join(c for c in LANDING_COLUMNS if c not in (MEMBER_KEY, MEMBER_TIME))
 _ALL_MEMBER = ", ".join(MEMBER_COLUMNS)
@@ -214,3 +219,30 @@ def landing_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per daily member load: rows landed, and rows older than the window they were landed in."""
     return views.late_rows_per_day(_landing(spark, data_dir), MEMBER_TIME, FIRST_LOAD_DAY)
+
+
+TRADE_MEMBER_SQL = """
+WITH versions AS (
+  SELECT member_id, update_time, list_sort(list(DISTINCT member_level)) AS levels
+  FROM ods_member WHERE member_id IS NOT NULL AND update_time IS NOT NULL GROUP BY ALL)
+SELECT t.trade_id, t.member_id, t.amount, t.create_time, v.update_time AS version_time,
+       coalesce(v.levels, []) AS member_levels
+FROM src_trade t ASOF LEFT JOIN versions v ON t.member_id = v.member_id AND t.create_time >= v.update_time
+"""
+
+
+def current_view_by_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members' current view, opened by the name of their ingest task."""
+    return open_current_view(VIEW_TASK, read_table(spark, data_dir, "sync_ingest_task"),
+                             lambda _, table: read_table(spark, data_dir, table),
+                             lambda _, table: PRIMARY_KEYS.get(table, []), SNAPSHOT_DAY)
+
+
+def trade_member_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade with its member's level as the landed history shows it at trade time."""
+    trades = read_table(spark, data_dir, "src_trade").select(TRADE_KEY, MEMBER_KEY, "amount", TRADE_TIME)
+    versions = _landing(spark, data_dir).groupBy(MEMBER_KEY, MEMBER_TIME).agg(
+        F.array_sort(F.collect_set("member_level")).alias("levels"))
+    joined = as_of_join(trades, TRADE_TIME, versions, MEMBER_TIME, MEMBER_KEY)
+    return joined.select(*trades.columns, F.col(f"version.{MEMBER_TIME}").alias("version_time"),
+                         F.coalesce("version.levels", F.array().cast("array<int>")).alias("member_levels"))

@@ -235,3 +235,24 @@ def split_strategy_plan(tasks: DataFrame, meta: DataFrame, constraints: DataFram
                 .when(F.col("_lf_all_ok") == 1, F.lit("hash"))
                 .otherwise(F.lit("none")))
     return summary.select("task_id", strategy.alias("strategy"), "key_columns")
+
+
+def export_column_drift(tasks: DataFrame, meta: DataFrame, target_columns: DataFrame) -> DataFrame:
+    """Columns without a partner on the other side, for each export task whose two sides are known.
+
+    Side ``warehouse``: the export drops the column, as the target lacks it. Side
+    ``target``: no export fills it. Names match ignoring case and keep their spelling.
+    """
+    t = tasks.select(F.col("id").alias("task_id"), F.lower("source_db").alias("_lf_db"), F.lower("source_table").alias("_lf_table"))
+    landed = meta.filter(F.col("side") == LANDING).select(
+        F.lower("db_name").alias("_lf_db"), F.lower("table_name").alias("_lf_table"), "column_name").distinct()
+    warehouse = t.join(landed, ["_lf_db", "_lf_table"]).select("task_id", F.lit("warehouse").alias("side"), "column_name")
+    target = (target_columns.join(t, "task_id", "left_semi")
+              .select("task_id", F.lit("target").alias("side"), "column_name"))
+    # A task's columns are a small group: the width of two tables.
+    names = (warehouse.unionByName(target).groupBy("task_id", F.lower("column_name").alias("_lf_name"))
+             .agg(F.collect_set("side").alias("_lf_sides"), F.collect_set("column_name").alias("_lf_spelled")))
+    assessed = names.groupBy("task_id").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("_lf_sides")))).alias("_lf_n")).filter("_lf_n = 2")
+    return (names.filter(F.size("_lf_sides") == 1).join(assessed, "task_id", "left_semi")
+            .select("task_id", F.col("_lf_sides")[0].alias("side"), F.explode("_lf_spelled").alias("column_name")))

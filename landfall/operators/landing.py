@@ -163,3 +163,25 @@ def append_rows(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
     cols = data_columns(spark, table)
     df.select(*cols).write.insertInto(table)
+
+
+def retention_plan(files: DataFrame, tasks: DataFrame, before_day: str) -> DataFrame:
+    """Landing partitions older than ``before_day`` and superseded export versions, with their sizes.
+
+    ``removable`` is true for every superseded version. Of the partitions only those can go
+    whose table is loaded by COMPLETE tasks alone: other views are rebuilt from old days too.
+    """
+    table = ["db_name", "table_name"]
+    size = [F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes")]
+    snapshots = tasks.groupBy(F.col("sink_db").alias("db_name"), F.col("sink_table").alias("table_name")).agg(
+        F.min(F.coalesce(F.col("mode") == "COMPLETE", F.lit(False))).alias("removable"))
+    days = (files.filter(F.col("ods_date") < F.lit(before_day)).groupBy(*table, "ods_date").agg(*size)
+            .join(snapshots, table, "left")
+            .select(*table, "ods_date", F.lit(None).cast("bigint").alias("version"), "files", "bytes",
+                    F.coalesce("removable", F.lit(False)).alias("removable")))
+    versions = files.filter(F.col("ods_date").isNull() & F.col("version").isNotNull()).groupBy(*table, "version").agg(*size)
+    newest = versions.groupBy(*table).agg(F.max("version").alias("_lf_newest"))
+    old = (versions.join(newest, table).filter(F.col("version") < F.col("_lf_newest"))
+           .select(*table, F.lit(None).cast("string").alias("ods_date"), "version", "files", "bytes",
+                   F.lit(True).alias("removable")))
+    return days.unionByName(old)

@@ -118,6 +118,16 @@ KEY_CONSTRAINT = _schema(
     ("column_name", StringType()),
     ("position", IntegerType()))
 
+# Data files of the warehouse: of a landing table's day, or of an exported table's version.
+STORAGE_FILE = _schema(
+    ("file_id", LongType()),
+    ("db_name", StringType()),
+    ("table_name", StringType()),
+    ("ods_date", StringType()),
+    ("version", LongType()),
+    ("size_bytes", LongType()),
+    ("modified", TimestampNTZType()))
+
 # Run records.
 RUN_LOG = _schema(
     ("id", LongType()),
@@ -164,7 +174,11 @@ DECLARED = {
     "tgt_member_any": TGT_MEMBER_ANY,
     "ingest_task": INGEST_TASK,
     "export_task": EXPORT_TASK,
+    "sync_ingest_task": INGEST_TASK,
+    "sync_export_task": EXPORT_TASK,
     "column_meta": COLUMN_META,
+    "target_column": COLUMN_META,
+    "storage_file": STORAGE_FILE,
     "key_constraint": KEY_CONSTRAINT,
     "run_log": RUN_LOG,
     "run_metric": RUN_METRIC,

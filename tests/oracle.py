@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["src_member", "src_trade", "ods_member", "tgt_member_pk", "tgt_member_any", "ingest_task",
-          "export_task", "column_meta", "key_constraint", "run_log", "run_metric", "alert"]
+          "export_task", "sync_ingest_task", "sync_export_task", "target_column", "storage_file", "column_meta", "key_constraint", "run_log", "run_metric", "alert"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -121,3 +121,35 @@ def test_entry_point_runs_a_registered_task(spark, db):
     meta = spark.createDataFrame([(1, "landing")], "task_id bigint, side string")
     plan = {r.task_id: r.action for r in plan_registry(registry, meta).collect()}
     assert plan == {1: "delta", 2: "snapshot"}
+
+
+def test_views_and_export_rows_open_by_task_name(spark):
+    from landfall.plans.entry import open_current_view, open_export_rows
+
+    landed = spark.createDataFrame([(1, T(2024, 1, 1), "2024-01-01"), (1, T(2024, 1, 2), "2024-01-02"), (2, None, "2024-01-02")],
+                                   "Id int, modified timestamp_ntz, ods_date string")
+    tasks = spark.createDataFrame(
+        [(mode.lower(), "shop", "orders", mode, "ods", "orders", time) for mode, time in
+         [("UPDATE", "MODIFIED"), ("COMPLETE", None), ("APPEND", None), ("MERGE", None)]] + [("timeless", "shop", "orders", "UPDATE", "ods", "orders", None)],
+        "name string, source_db string, source_table string, mode string, sink_db string, sink_table string, time_column string")
+
+    def days(name, keys=("ID",)):
+        view = open_current_view(name, tasks, lambda *_: landed, lambda *_: list(keys), "2024-01-01")
+        return sorted(r.ods_date for r in view.collect())
+
+    assert days("update") == ["2024-01-02"]
+    assert days("complete") == ["2024-01-01"]
+    assert days("append") == ["2024-01-01", "2024-01-02", "2024-01-02"]
+    for name, keys in (("merge", ["id"]), ("timeless", ["id"]), ("update", [])):
+        with pytest.raises(ValueError):
+            days(name, keys)
+    with pytest.raises(LookupError):
+        days("unknown")
+
+    exports = spark.createDataFrame([("day", "ods", "orders", "ods_date=date('yyyy-MM-dd')", -1), ("all", "ods", "orders", " ", 0),
+                                     ("bad", "ods", "orders", "ods_date=date('QQ')", 0)],
+                                    "name string, source_db string, source_table string, where_exp string, day_offset int")
+    rows = {n: open_export_rows(n, exports, lambda *_: landed, "2024-01-02").count() for n in ("day", "all")}
+    assert rows == {"day": 1, "all": 3}
+    with pytest.raises(ValueError):
+        open_export_rows("bad", exports, lambda *_: landed, "2024-01-02")
