@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from landfall.functions.timeutil import midnight_before
 from landfall.jobs.common import MEMBER_COLUMNS, MEMBER_KEY, MEMBER_TIME, TRADE_COLUMNS
 from landfall.operators import extract, landing
+from landfall.session import ensure_checkpoint_dir
 from landfall.sources import jdbc
 from landfall.sources.files import read_table
 
@@ -148,7 +149,10 @@ def align_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower bound of the next member delta under each watermark policy, for two run dates."""
-    history = read_table(spark, data_dir, "ods_member")
+    ensure_checkpoint_dir(spark)
+    # One row per landing day answers every policy, so the history is read once.
+    history = read_table(spark, data_dir, "ods_member").groupBy("ods_date").agg(
+        F.max(MEMBER_TIME).alias(MEMBER_TIME)).checkpoint()
     frames = []
     for run_at in WATERMARK_RUNS:
         for policy in extract.WatermarkPolicy:

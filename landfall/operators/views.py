@@ -77,24 +77,14 @@ def view_as_of(landing: DataFrame, keys: list[str], ts: str, as_of_day: str) ->
 def validity_intervals(landing: DataFrame, key: str, ts: str, columns: list[str]) -> DataFrame:
     """Distinct versions with ``valid_from`` (their time) and ``valid_to`` (the key's next larger time).
 
-    The next time is found in two levels so a key with a long history is not one
-    task: first within (key, day of time), then across a key's days on a
-    one-row-per-day summary. A landing run keeps one version per key, so a
-    (key, day) group is bounded by the runs of that day, and the cross-day step
-    by the key's days.
+    The next time is looked up among a key's distinct times, so versions that share
+    a time get the same interval.
     """
-    versions = (landing.select(*columns).filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
-                .distinct())
-    pairs = versions.select(key, ts).distinct().withColumn("_lf_day", F.to_date(ts))
-    in_day = Window.partitionBy(key, "_lf_day").orderBy(ts)
-    pairs = pairs.withColumn("_lf_next_in_day", F.lead(ts).over(in_day))
-    days = pairs.groupBy(key, "_lf_day").agg(F.min(ts).alias("_lf_first"))
-    across = Window.partitionBy(key).orderBy("_lf_day")
-    days = days.withColumn("_lf_next_day", F.lead("_lf_first").over(across)).drop("_lf_first")
-    nexts = (pairs.join(days, [key, "_lf_day"])
-             .select(key, ts, F.coalesce("_lf_next_in_day", "_lf_next_day").alias("valid_to")))
+    rows = landing.select(*columns).filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    following = Window.partitionBy(key).orderBy(ts)
+    nexts = rows.select(key, ts).distinct().withColumn("valid_to", F.lead(ts).over(following))
     others = [c for c in columns if c != ts]
-    return (versions.join(nexts, [key, ts])
+    return (rows.distinct().join(nexts, [key, ts])
             .select(*others, F.col(ts).alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current")))
 
@@ -120,33 +110,21 @@ def change_feed(landing: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
     A row is a repeat when the same version (all ``columns``, NULL equal to NULL)
     appeared on an earlier day or earlier on the same day; otherwise it is a new
-    key when its key appears on no earlier day, else a change. Copies collapse
-    first (partial aggregation), so a version's window spans its landing days.
+    key when its key appears on no earlier day, else a change. So each version
+    counts once, on its first day, and a day's other rows are repeats.
     """
     day = PARTITION_COLUMN
-    per = landing.groupBy(*columns, day).agg(F.count(F.lit(1)).alias("_lf_n"))
-    version = Window.partitionBy(*columns)
-    per = per.withColumn("_lf_first_day", F.min(day).over(version))
-    # One row per (key, day): whether it is the key's first landing day. The
-    # window runs over a key's landing days only, and the join back is on
-    # (key, day), so a key with many versions is spread over its days.
-    key_days = per.filter(F.col(key).isNotNull()).select(key, day).distinct()
-    key_days = key_days.withColumn("_lf_key_new", F.col(day) == F.min(day).over(Window.partitionBy(key)))
-    per = per.join(key_days, [key, day], "left")
-    first_here = F.col(day) == F.col("_lf_first_day")
-    kind = (F.when(F.col(key).isNull() | F.col("_lf_key_new"), F.lit("new_key"))
-            .otherwise(F.lit("changed")))
-    counted = per.select(
-        day,
-        F.when(first_here, kind).alias("_lf_kind"),
-        F.when(first_here, F.col("_lf_n") - 1).otherwise(F.col("_lf_n")).alias("_lf_repeats"))
-    firsts = (counted.filter(F.col("_lf_kind").isNotNull())
-              .groupBy(day, F.col("_lf_kind").alias("change_kind"))
-              .agg(F.count(F.lit(1)).alias("n_rows")))
-    repeats = (counted.groupBy(day).agg(F.sum("_lf_repeats").alias("n_rows"))
-               .filter(F.col("n_rows") > 0)
-               .select(day, F.lit("repeat").alias("change_kind"), "n_rows"))
-    return firsts.unionByName(repeats)
+    first_seen = landing.groupBy(*columns).agg(F.min(day).alias(day))
+    key_days = first_seen.groupBy(key, day).agg(F.count(F.lit(1)).alias("_lf_n"))
+    is_new = F.col(key).isNull() | (F.col(day) == F.min(day).over(Window.partitionBy(key)))
+    firsts = key_days.withColumn("_lf_new", is_new).groupBy(day).agg(
+        F.sum(F.when(F.col("_lf_new"), F.col("_lf_n")).otherwise(0)).alias("new_key"),
+        F.sum(F.when(F.col("_lf_new"), 0).otherwise(F.col("_lf_n"))).alias("changed"))
+    per_day = (landing.groupBy(day).agg(F.count(F.lit(1)).alias("_lf_rows")).join(firsts, day, "left")
+               .fillna(0, ["new_key", "changed"])
+               .withColumn("repeat", F.col("_lf_rows") - F.col("new_key") - F.col("changed")))
+    return (per_day.unpivot([day], ["new_key", "changed", "repeat"], "change_kind", "n_rows")
+            .filter(F.col("n_rows") > 0))
 
 
 def replay_daily(landing: DataFrame, key: str, ts: str, columns: list[str]) -> DataFrame:
@@ -154,27 +132,21 @@ def replay_daily(landing: DataFrame, key: str, ts: str, columns: list[str]) -> D
 
     A member's set of latest rows changes on day D exactly when D lands a version
     never seen before whose time is at least the member's largest time over
-    earlier days (or the member is new). Everything is computed on per
-    (member, day) summaries, so a member's work is bounded by its landing days.
+    earlier days (or the member is new). Repeats never raise that largest time, so
+    each version is needed on its first day only.
     """
     day = PARTITION_COLUMN
     rows = landing.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
     first_seen = rows.groupBy(*columns).agg(F.min(day).alias(day))
-    new_max = first_seen.groupBy(key, day).agg(F.max(ts).alias("_lf_new_max"))
-    day_max = rows.groupBy(key, day).agg(F.max(ts).alias("_lf_day_max"))
+    member_days = first_seen.groupBy(key, day).agg(F.max(ts).alias("_lf_max"))
     before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    day_max = day_max.withColumn("_lf_prev_max", F.max("_lf_day_max").over(before))
-    member_days = day_max.join(new_max, [key, day], "left")
-    changed = (member_days
-               .filter(F.col("_lf_new_max").isNotNull()
-                       & (F.col("_lf_prev_max").isNull() | (F.col("_lf_new_max") >= F.col("_lf_prev_max"))))
-               .groupBy(day).agg(F.count(F.lit(1)).alias("changed_keys")))
-    newcomers = (day_max.filter(F.col("_lf_prev_max").isNull()).groupBy(day)
-                 .agg(F.count(F.lit(1)).alias("_lf_new_keys")))
-    all_days = landing.select(day).distinct()
+    is_new = F.col("_lf_before").isNull()
+    changes = (member_days.withColumn("_lf_before", F.max("_lf_max").over(before)).groupBy(day)
+               .agg(F.count_if(is_new).alias("_lf_new_keys"),
+                    F.count_if(is_new | (F.col("_lf_max") >= F.col("_lf_before"))).alias("changed_keys")))
     # One row per landing day (a calendar-bounded count), so a global running sum is cheap.
     cumulative = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
-    return (all_days.join(newcomers, day, "left").join(changed, day, "left")
+    return (landing.select(day).distinct().join(changes, day, "left")
             .select(day,
                     F.sum(F.coalesce("_lf_new_keys", F.lit(0))).over(cumulative).cast("bigint").alias("live_keys"),
                     F.coalesce("changed_keys", F.lit(0)).cast("bigint").alias("changed_keys")))

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from landfall.jobs import extract as extract_jobs
 from landfall.jobs import views as view_jobs
 from landfall.operators import extract, landing, views
 from landfall.session import scratch_database
@@ -39,3 +40,9 @@ def test_hot_paths_run_no_python(spark, small_dir):
                 view_jobs.reconcile_source_view):
         plan = _plan(job(spark, small_dir))
         assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_history_analyses_read_the_history_at_most_twice(spark, small_dir):
+    for job, scans in ((view_jobs.daily_change_feed, 2), (view_jobs.history_replay_daily, 2),
+                       (view_jobs.history_validity_intervals, 2), (extract_jobs.high_watermark, 0)):
+        assert _plan(job(spark, small_dir)).count("FileScan") == scans
