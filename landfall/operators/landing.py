@@ -18,7 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 PARTITION_COLUMN = "ods_date"
 
@@ -124,7 +124,8 @@ def overwrite_day(df: DataFrame, table: str, day: str, force: bool = False) -> N
     writing). Sub-partition values come from the rows; every stale sub-partition
     of the day is cleared. An empty ``df`` leaves the day empty. Rewriting a day
     older than the newest landed day is refused unless ``force``: the source
-    holds current rows only, so that day's versions could not be recovered.
+    holds current rows only, so that day's versions could not be recovered. An
+    empty string as a sub-partition value is refused: it would read back as NULL.
     """
     spark = df.sparkSession
     parts = partition_columns(spark, table)
@@ -135,6 +136,9 @@ def overwrite_day(df: DataFrame, table: str, day: str, force: bool = False) -> N
         raise LandingError(f"{table} has partitions after {day}; rerun refused without force")
     table_cols = [c for c in data_columns(spark, table) if c not in parts]
     batch = align_to_landing(df, table_cols + subs)
+    for c in subs:
+        if isinstance(batch.schema[c].dataType, StringType) and not batch.filter(F.col(c) == "").isEmpty():
+            raise LandingError(f"{table} can't keep an empty string in its partition column {c}")
     view = f"lf_batch_{uuid.uuid4().hex[:12]}"
     hinted = batch.hint("rebalance", *subs) if subs else batch.hint("rebalance")
     hinted.createOrReplaceTempView(view)

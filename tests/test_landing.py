@@ -153,3 +153,13 @@ def test_views_and_export_rows_open_by_task_name(spark):
     assert rows == {"day": 1, "all": 3}
     with pytest.raises(ValueError):
         open_export_rows("bad", exports, lambda *_: landed, "2024-01-02")
+
+
+def test_an_empty_string_as_partition_value_is_refused_before_writing(spark, db):
+    table = f"`{db}`.`areas`"
+    rows = lambda *areas: spark.createDataFrame([(1, a) for a in areas], "id int, area string")
+    landing.land_create_empty(spark, rows("a").schema, table, sub_partitions=("area",))
+    landing.overwrite_day(rows("a", None), table, "2024-01-01")
+    with pytest.raises(landing.LandingError):
+        landing.overwrite_day(rows("b", ""), table, "2024-01-01")
+    assert {r.area for r in spark.table(table).collect()} == {"a", None}
