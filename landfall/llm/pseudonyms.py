@@ -17,10 +17,20 @@ _BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 ADDRESS = rf"(?<![\d.]){_BYTE}(?:\.{_BYTE}){{3}}(?!\.?\d)"
 DATE = r"(?<![\d.-])(?:(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])[./](?:0[1-9]|1[0-2])[./](?:19|20)\d\d)(?![.-]?\d)"
-PHONE = r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\+\d{8,15}(?!\d)"
-NUMBER = r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![ -]?\d)|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
+#: Four groups of four digits that aren't years, or another usual grouping of card numbers.
+_CARD = r"(?<!\d)(?:(?!(?:(?:19|20)\d\d[ -]){3})\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}[ -]\d{4}[ -]\d{5}|\d{6}[ -]\d{13})(?!\d)"
+#: Behind a digit and a full stop a run is a fraction, unless it's a valid card number.
+_FRACTION = r"\d\.\d{13,19}(?!\d)"
+_RUN = r"(?<!\d)(?<!\d\.)\d{13,19}(?!\d)"
+PHONE = rf"(?<![\d.])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-](?!{_CARD})\d{{4}}(?!\d)|(?<!\d)\+\d{{8,15}}(?!\d)"
+#: Up to three short groups behind a card number, such as its security code or the rest of a longer number.
+_REST = rf"(?:(?:[ -](?!{PHONE})\d{{3,4}}){{1,3}}(?![ .,/-]?\d))?"
+_OTHER = rf"[ -](?:{_CARD}|{_RUN}|{ADDRESS}|{DATE}|{PHONE})"
+NUMBER = (rf"{_CARD}{_REST}|{_RUN}|{_FRACTION}|(?<!\d)(?<!\d\.)\d(?:(?!{_OTHER})[ -]?\d){{12,18}}(?:(?={_OTHER})|(?![ -]?\d))"
+          r"|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])")
 SECRET = r"(?<![\p{L}\p{N}])(?=\p{L}*\d)[0-9A-Fa-f]{32,128}(?![\p{L}\p{N}])"
-PERSONAL = "|".join((EMAIL, SECRET, ADDRESS, DATE, PHONE, NUMBER))
+#: The look ahead spares most letters the patterns that start with a digit or a phone number's sign.
+PERSONAL = rf"{EMAIL}|{SECRET}|(?=[\d+(])(?:{'|'.join((ADDRESS, DATE, PHONE, NUMBER))})"
 ROUNDS = 6
 
 
@@ -83,14 +93,27 @@ def _date(value: Column, key: str) -> Column:
     return F.when(day.isNull(), value).when(iso, new).otherwise(local)
 
 
+def _valid_card(digits: Column) -> Column:
+    """Whether the last digit is the check digit of those before it."""
+    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
+    return F.length(digits).between(13, 19) & (F.pmod(_check_sum(body) + F.substring(digits, -1, 1).cast("int"), F.lit(10)) == 0)
+
+
+def _permuted_card(digits: Column, key: str) -> Column:
+    """Another card number with a valid check digit."""
+    body = _permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
+    return F.concat(body, F.pmod(-_check_sum(body), F.lit(10)).cast("string"))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of PERSONAL."""
     digits = F.regexp_replace(value, r"\D", "")
-    # Valid card numbers get a valid check digit again.
-    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    card = F.length(digits).between(13, 19) & (F.pmod(_check_sum(body) + F.substring(digits, -1, 1).cast("int"), F.lit(10)) == 0)
-    new_body = _permuted_digits(body, key)
-    checked = F.concat(new_body, F.pmod(-_check_sum(new_body), F.lit(10)).cast("string"))
+    # A card number of 16 digits keeps its pseudonym whatever digits stand beside it.
+    n = F.length(digits)
+    first, last = F.substr(digits, F.lit(1), F.lit(16)), F.substr(digits, n - 15)
+    before = F.concat(_permuted_card(first, key), _permuted_digits(F.substr(digits, F.lit(17)), key))
+    behind = F.concat(_permuted_digits(F.substr(digits, F.lit(1), n - 16), key), _permuted_card(last, key))
+    fraction = F.substr(value, F.lit(3))
     # A phone number keeps its country's code.
     kept = F.greatest(F.length(digits) - 10, F.lit(0))
     phone = F.concat(F.substr(digits, F.lit(1), kept), _permuted_digits(F.substr(digits, kept + 1), key))
@@ -104,7 +127,10 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.rlike(f"^(?:{ADDRESS})$"), address)
             .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
             .when(value.rlike(f"^(?:{PHONE})$"), _refilled(value, phone))
-            .when(card, _refilled(value, checked))
+            .when(value.rlike(f"^{_FRACTION}$"), F.when(fraction.rlike("^[2-6]") & _valid_card(fraction), F.concat(F.substring(value, 1, 2), _permuted_card(fraction, key))).otherwise(value))
+            .when((n >= 19) & _valid_card(first), _refilled(value, before))
+            .when((n > 19) & _valid_card(last), _refilled(value, behind))
+            .when(_valid_card(digits), _refilled(value, _permuted_card(digits, key)))
             .otherwise(_refilled(value, _permuted_digits(digits, key))))
 
 

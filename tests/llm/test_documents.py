@@ -68,6 +68,21 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert all(0 <= int(x) < 256 for x in got[3].removeprefix("from ").rstrip(".").split("."))
 
 
+def test_cards_beside_other_numbers_are_replaced(spark):
+    # All values are made up for the test.
+    card, other, address = "4111 1111 1111 1111", "5500 0000 0000 0004", "226.203.165.104"
+    texts = [card, other, address, f"{card} {other}", f"{card} {address}", f"paid.{card}", "paid.4111111111111111", f"{card} 123", f"2027 {card}",
+             f"7 {card}", f"{card} 12/27", f"{card} 162-555-6820", f"123 456 {card}", "162-555-6820", "3.4111111111111111",
+             "pi is 3.1415926535897932"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    a, b, ip, *got = [r.text for r in pseudonymised(rows, "k").orderBy("doc_id").collect()]
+    assert a != card and b != other and ip != address
+    assert got[:4] == [f"{a} {b}", f"{a} {ip}", f"paid.{a}", "paid." + a.replace(" ", "")]
+    assert got[4].startswith(f"{a} ") and got[5].endswith(f" {a}") and got[6:8] == [f"7 {a}", f"{a} 12/27"]
+    assert got[8] == f"{a} {got[10]}" and got[9] == f"123 456 {a}" and got[11] == "3." + a.replace(" ", "")
+    assert got[12] == texts[15]
+
+
 def test_permutation_is_one_to_one(spark):
     rows = spark.range(3000).select((F.lit(10**12) + F.col("id")).cast("string").alias("text"))
     assert pseudonymised(rows, "k").distinct().count() == 3000
