@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.common import free_name, settled, table
+from landfall.llm.common import free_name, settled, table, word_count
 from landfall.llm.components import connected_components
 from landfall.llm.shingles import mix, shingle_sets
 
@@ -261,12 +261,20 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id, with all its columns.
 
-    Of rows that repeat an id the first by text stays.
+    Rows are told apart by id and text together, so rows that share an id, or have none,
+    go only as near copies. A null id comes after all others. Of rows that repeat both
+    id and text one stays; rows with neither id nor words all stay.
     """
-    kept = near_duplicates(docs, id_column, text_column, **options).where("kept").select(id_column).distinct()
-    nth = free_name(docs, "nth")
-    first = F.row_number().over(Window.partitionBy(id_column).orderBy(text_column))
-    return docs.join(kept, id_column, "left_semi").withColumn(nth, first).where(F.col(nth) == 1).select(*[F.col(f"`{c}`") for c in docs.columns])
+    key, nth, lone = (free_name(docs, x) for x in ("row_key", "nth", "lone"))
+    keyed = docs.withColumn(key, F.xxhash64(id_column, text_column))
+    groups = near_duplicates(keyed, key, text_column, **options).groupBy(key).agg(F.min("component_id").alias("group"))
+    ids = keyed.groupBy(F.col(key)).agg(F.min(id_column).alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", F.col(key).alias("key")))
+    kept = groups.join(ids, key).groupBy("group").agg(first.alias("first")).select(F.col("first.key").alias(key))
+    unknown = F.col(id_column).isNull() & (word_count(text_column) == 0)
+    rows = keyed.join(kept, key, "left_semi").withColumn(lone, F.when(unknown, F.monotonically_increasing_id()))
+    one = F.row_number().over(Window.partitionBy(key, lone).orderBy(id_column))
+    return rows.withColumn(nth, one).where(F.col(nth) == 1).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -60,5 +60,11 @@ def test_one_document_of_each_group_stays(spark, rows):
     assert sorted(r.doc_id for r in got.collect()) == sorted({*_brute(rows, 80).values()})
 
 
+def test_only_near_copies_go(spark):
+    texts = [(None, "a text of its own"), (None, "another text"), (None, "another text"), (None, None), (None, None), (4, "a copy"), (4, "unique"), (3, "a copy"), (None, "unique")]
+    got = without_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [texts[0], texts[1], texts[3], texts[4], texts[6], texts[7]]))
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
