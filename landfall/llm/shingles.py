@@ -40,14 +40,17 @@ def _powers(base: int, n: int) -> np.ndarray:
 _POWERS: dict[str, np.ndarray] = {}
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of texts that follow one another in ``data``, and the first word of each text."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, in_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of texts that follow one another in ``data``, and the first word of each text.
+
+    ``in_word`` tells for each byte whether it belongs to a word.
+    """
     n = len(data)
     if len(_POWERS.get("up", ())) < n:
         size = max(n, SLICE_BYTES)
         _POWERS["up"] = _powers(_BASE, size)
         _POWERS["down"] = _powers(pow(_BASE, -1, 1 << 64), size)
-    word = _IS_WORD[data]
+    word = in_word[data]
     first = word.copy()
     first[1:] &= ~word[:-1]
     last = word.copy()
@@ -78,7 +81,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         to = min(to, len(texts))
         part = data[offsets[at] : offsets[to]]
         if len(part):
-            hashes, firsts = _word_hashes(part, offsets[at : to + 1] - offsets[at])
+            hashes, firsts = word_hashes(part, offsets[at : to + 1] - offsets[at])
         else:
             hashes, firsts = np.zeros(0, np.uint64), np.zeros(to - at + 1, np.int64)
         runs = np.zeros(max(0, len(hashes) - words + 1), dtype=np.uint64)
