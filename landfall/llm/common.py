@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,3 +43,29 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """A function over Arrow batches that gives unused memory back at its end.
+
+    Spark keeps Python workers for later tasks, and Arrow would keep what the largest batch took.
+    """
+
+    def task(batches):
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return task
+
+
+def slices(batch: pa.RecordBatch, rows: int, texts: tuple[int, ...], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts of so many rows and bytes of text at most; a longer row is a part of its own."""
+    long = np.zeros(batch.num_rows, np.int64)
+    for column in texts:
+        long += pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    ends, at = np.cumsum(long), 0
+    while at < batch.num_rows:
+        before = ends[at] - long[at]
+        to = min(at + rows, max(at + 1, int(np.searchsorted(ends, before + size, "right"))))
+        yield batch.slice(at, to - at)
+        at = to

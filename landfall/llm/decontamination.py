@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.common import free_name, settled, table
+from landfall.llm.common import free_name, returning_memory, settled, table
 from landfall.llm.shingles import SLICE_BYTES, word_hashes
 
 #: Words that are sorted together; two ranks and a place in a shard this large fit into one number.
@@ -253,7 +253,7 @@ def _searched(docs: DataFrame, passages: Passages, window: int, text_column: str
             found = _search_texts(batch.column(place), passages, window, before)
             yield pa.RecordBatch.from_arrays([*columns, found], [*batch.schema.names[: len(columns)], into])
 
-    return docs.mapInArrow(run, (docs.drop(into) if again else docs).withColumn(into, F.lit(None).cast(_FOUND_TYPE)).schema)
+    return docs.mapInArrow(returning_memory(run), (docs.drop(into) if again else docs).withColumn(into, F.lit(None).cast(_FOUND_TYPE)).schema)
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.common import free_name, settled, table, word_count
+from landfall.llm.common import free_name, returning_memory, settled, slices, table, word_count
 from landfall.llm.components import connected_components
 from landfall.llm.shingles import mix, shingle_sets
 
@@ -94,8 +94,7 @@ def sketches(docs: DataFrame, words: int = 5) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for part in slices(batch, 500, (1,)):
                 sets = list(shingle_sets(part.column(1), words))
                 full = [s for s in sets if len(s)]
                 rows = iter(registers(full)) if full else iter(())
@@ -107,7 +106,7 @@ def sketches(docs: DataFrame, words: int = 5) -> DataFrame:
                 ], ["id", "n_shingles", "sum1", "sum2", "sketch"])
 
     return docs.select(F.col("id").cast("long"), "text").mapInArrow(
-        run, "id long, n_shingles long, sum1 long, sum2 long, sketch binary")
+        returning_memory(run), "id long, n_shingles long, sum1 long, sum2 long, sketch binary")
 
 
 def _most_apart(similarity: float) -> int:
@@ -168,7 +167,7 @@ def _between_groups(members: DataFrame, least: float) -> DataFrame:
             if len(a):
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    return members.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(run, "a long, b long")
+    return members.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(returning_memory(run), "a long, b long")
 
 
 def _likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
@@ -184,7 +183,7 @@ def _likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
 
     one = classes.select(F.col("id").alias("a"), F.col("sketch").alias("sa"), F.col("n_shingles").alias("na"))
     two = classes.select(F.col("id").alias("b"), F.col("sketch").alias("sb"), F.col("n_shingles").alias("nb"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "sa", "sb", "na", "nb").mapInArrow(run, "a long, b long")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "sa", "sb", "na", "nb").mapInArrow(returning_memory(run), "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -192,8 +191,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
 
     def run(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
+            for part in slices(batch, 200, (2, 3)):
                 both = zip(shingle_sets(part.column(2), words), shingle_sets(part.column(3), words))
                 keep = []
                 for x, y in both:
@@ -202,7 +200,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
                 yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     one, two = texts.toDF("a", "ta"), texts.toDF("b", "tb")
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "ta", "tb").mapInArrow(run, "a long, b long")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "ta", "tb").mapInArrow(returning_memory(run), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.common import settled, table
+from landfall.llm.common import returning_memory, settled, slices, table
 from landfall.llm.tokens import encoder, vocabulary
 
 #: Pieces of one length that are numbered together.
@@ -31,8 +31,8 @@ def token_pieces(docs: DataFrame, path: str, kind: str = "byte", end_id: int = 2
     def run(batches):
         encode = encoder(path, kind).encode
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part, out = batch.slice(at, 1000), []
+            for part in slices(batch, 1000, (1,)):
+                out = []
                 for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     ids = encode(text or "") + end
                     n = len(ids) // 4
@@ -42,7 +42,7 @@ def token_pieces(docs: DataFrame, path: str, kind: str = "byte", end_id: int = 2
                     [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
                     ["id", "piece", "start", "length", "ids_crc32"])
 
-    rows = docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(run, "id long, piece int, start long, length long, ids_crc32 long")
+    rows = docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(returning_memory(run), "id long, piece int, start long, length long, ids_crc32 long")
     return rows.withColumnRenamed("id", id_column)
 
 
@@ -62,7 +62,7 @@ def dominant_sets(counts: Counter, capacity: int) -> list[tuple[tuple[int, ...],
                 there = sorted(x for x in counts if counts[x] - (x == a) > 0)
                 fitting = [x for x in there if a + x <= capacity]
                 if not fitting:
-                    chosen, n = (a,), 1 if there and there[0] == a else counts[a]
+                    chosen, n = (a,), counts[a]
                 else:
                     b, low = fitting[-1], there[0]
                     # The two shortest others: the shortest one twice if there are two of it.

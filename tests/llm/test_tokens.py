@@ -65,6 +65,42 @@ def test_plan_places_every_piece_once():
         assert len(filled) <= 1 + 1.3 * sum(k * v for k, v in counts.items()) / 64 + len([k for k in counts if k > 32]) * 9
 
 
+def fewest(pieces, room):
+    """The least number of sequences that hold the pieces, by trying all ways."""
+    best = len(pieces)
+
+    def place(k, left):
+        nonlocal best
+        if len(left) >= best:
+            return
+        if k == len(pieces):
+            best = len(left)
+            return
+        for i in {left[j]: j for j in range(len(left)) if left[j] >= pieces[k]}.values():
+            place(k + 1, [*left[:i], left[i] - pieces[k], *left[i + 1 :]])
+        place(k + 1, [*left, room - pieces[k]])
+
+    place(0, [])
+    return best
+
+
+def test_plan_needs_hardly_more_sequences_than_possible():
+    rng, more = random.Random(6), 0
+    for _ in range(300):
+        pieces = sorted((rng.randint(3, 40) for _ in range(rng.randint(1, 9))), reverse=True)
+        used = max(sequence + end - first for _, first, end, sequence, _ in packing_plan(Counter(pieces), 40))
+        assert fewest(pieces, 40) <= used <= fewest(pieces, 40) + 1
+        more += used > fewest(pieces, 40)
+    assert more <= 6
+
+
+def test_plan_does_not_grow_with_the_number_of_pieces():
+    assert len(packing_plan({700: 1_000_000, 600: 3}, 1024)) == 2
+    for counts in ({700: 10, 300: 10, 10: 77}, {k: 10 for k in range(500, 560)}, {k: 7 for k in range(3, 1024)}):
+        for more in (100, 100_000):
+            assert len(packing_plan({k: v * more for k, v in counts.items()}, 1024)) < 3000
+
+
 def test_pieces_fill_sequences_without_gaps(spark, docs):
     rows = packed(token_pieces(docs.union(docs), vocabulary("byte_bpe_50k.json"))).collect()
     by_sequence = {}
