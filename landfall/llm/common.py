@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.session import ensure_checkpoint_dir
@@ -26,6 +26,21 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def placed(rows: DataFrame, *order: str) -> DataFrame:
+    """Add each row's place in its ``group``, from 0, and ``of``, the group's number of rows.
+
+    Rows are sorted in ranges of the whole order, so no task sorts a group. They are kept,
+    because a lost range that is made again may be cut elsewhere.
+    """
+    rows = rows.repartitionByRange("group", *order).sortWithinPartitions("group", *order)
+    rows = settled(rows.withColumn("nth", F.monotonically_increasing_id())).withColumn("range", F.shiftright("nth", 33))
+    ranges = rows.groupBy("group", "range").agg(F.count("*").alias("n"), F.min("nth").alias("first"))
+    group = Window.partitionBy("group")
+    before = F.sum("n").over(group.orderBy("range")) - F.col("n") - F.col("first")
+    ranges = ranges.select("group", "range", before.alias("before"), F.sum("n").over(group).alias("of"))
+    return rows.join(ranges, ["group", "range"]).withColumn("place", F.col("before") + F.col("nth")).drop("range", "nth", "before")
+
+
 def word_count(text: str) -> Column:
     """Number of words of a text column; 0 for null."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.common import settled, table
+from landfall.llm.common import placed, settled, table
 from landfall.llm.vectors import _finite
 from landfall.session import scratch_path
 
@@ -74,9 +74,8 @@ def _curve_places(rows: DataFrame) -> Column:
 
 def write_blocks(rows: DataFrame, path: str) -> None:
     """Write ``id, label, vector`` in blocks of neighbours on the Hilbert curve; vectors of one length lie together."""
-    rows = rows.withColumn("length", F.size("vector")).withColumn("place", _curve_places(rows))
-    rows = rows.repartitionByRange("length", "place", "id").sortWithinPartitions("length", "place", "id").drop("place")
-    rows.withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)).write.parquet(path)
+    rows = placed(rows.withColumn("group", F.size("vector")).withColumn("curve", _curve_places(rows)), "curve", "id")
+    rows.select("id", "label", "vector", F.col("group").alias("length"), F.shiftright("place", BLOCK_BITS).alias("block")).write.parquet(path)
 
 
 def zone_maps(blocks: DataFrame) -> DataFrame:

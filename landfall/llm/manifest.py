@@ -12,10 +12,10 @@ from __future__ import annotations
 from hashlib import sha256
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm.common import settled, table
+from landfall.llm.common import placed, settled, table
 
 #: Levels of the tree within one superblock, which has two to that power leaves.
 LEVELS = 12
@@ -65,21 +65,6 @@ def folded(leaf: str, steps: list[str]) -> str:
     return leaf
 
 
-def _placed(rows: DataFrame, *order: str) -> DataFrame:
-    """Add each row's place in its group, from 0, and ``of``, the group's number of rows.
-
-    Rows are sorted in ranges of the whole order, so no task sorts a group. They are kept,
-    because a lost range that is made again may be cut elsewhere.
-    """
-    rows = rows.repartitionByRange("group", *order).sortWithinPartitions("group", *order)
-    rows = settled(rows.withColumn("nth", F.monotonically_increasing_id())).withColumn("range", F.shiftright("nth", 33))
-    ranges = rows.groupBy("group", "range").agg(F.count("*").alias("n"), F.min("nth").alias("first"))
-    group = Window.partitionBy("group")
-    before = F.sum("n").over(group.orderBy("range")) - F.col("n") - F.col("first")
-    ranges = ranges.select("group", "range", before.alias("before"), F.sum("n").over(group).alias("of"))
-    return rows.join(ranges, ["group", "range"]).withColumn("place", F.col("before") + F.col("nth")).drop("range", "nth", "before")
-
-
 def _tops(nodes: DataFrame) -> DataFrame:
     """The top of each superblock, as a node of the next tier."""
 
@@ -151,10 +136,10 @@ def dataset_manifest(rows: DataFrame, columns: list[str], id_column: str = "doc_
     leaf = row_digest(*columns)
     group = F.coalesce(F.concat(F.lit("="), F.col(group_column).cast("string")), F.lit(""))
     own = rows.select(group.alias("group"), F.col(id_column).cast("long").alias("id"), leaf.alias("node"), (leaf if claimed is None else claimed).alias("claimed"))
-    tiers = _tiers(_placed(own, "id", "node", "claimed"))
+    tiers = _tiers(placed(own, "id", "node", "claimed"))
 
     subroots = tiers[-1].select(F.lit("").alias("group"), F.col("group").alias("name"), "node")
-    over = _tiers(_placed(subroots, "name"))
+    over = _tiers(placed(subroots, "name"))
     top = over[-1].select("group", "place", F.array().cast("array<string>").alias("steps"), F.col("node").alias("subroot"), F.col("node").alias("root"))
     outer = _down(over, top, "name string, node string, steps array<string>, root string")
     outer = settled(outer.select(F.col("name").alias("group"), F.lit(0).cast("long").alias("place"), "steps", F.col("node").alias("subroot"), "root"))
