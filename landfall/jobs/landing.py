@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.jobs.common import LANDING_COLUMNS, MEMBER_KEY, MEMBER_TIME, TRADE_COLUMNS
+from landfall.jobs.common import LANDING_COLUMNS, MEMBER_COLUMNS, MEMBER_KEY, MEMBER_TIME, TRADE_COLUMNS
 from landfall.operators import extract, landing
 from landfall.operators.views import Mode
+from landfall.plans.deletes import record_deletes, view_without_deleted
 from landfall.plans.ingest import IngestTask, catch_up, repair_day, run_ingest
 from landfall.session import scratch_database
 from landfall.sources.files import read_table
@@ -124,6 +125,20 @@ SELECT * FROM h UNION ALL SELECT * FROM d1 UNION ALL SELECT * FROM d2
 """
 
 
+INGEST_REPAIR_SQL = f"""
+SELECT *, '2026-01-01' AS ods_date FROM src_member s
+WHERE update_time < TIMESTAMP '{DELTA_RUN}' AND NOT EXISTS (
+  SELECT 1 FROM ods_member o WHERE o.ods_date < '2026-01-01'
+    AND {" AND ".join(f"o.{c} IS NOT DISTINCT FROM s.{c}" for c in MEMBER_COLUMNS)})
+"""
+
+INGEST_DELETES_SQL = f"""
+SELECT member_id, update_time, {", ".join(c for c in LANDING_COLUMNS if c not in (MEMBER_KEY, MEMBER_TIME))} FROM ods_member o
+WHERE EXISTS (SELECT 1 FROM src_member s WHERE s.member_id = o.member_id)
+QUALIFY rank() OVER (PARTITION BY member_id ORDER BY update_time DESC) = 1
+"""
+
+
 def _register_history(spark: SparkSession, data_dir: str, db: str) -> str:
     """Register the given landed member history as a partitioned landing table in ``db``."""
     table = f"`{db}`.`ods_member`"
@@ -251,3 +266,20 @@ def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
         run_ingest(spark, task, source, run_at, f"`{db}`.`run_metric`", run_log_table=f"`{db}`.`run_log`",
                    task_id=1)
     return spark.table(task.landing_table)
+
+
+def ingest_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every member version that skipped runs and late changes left out; returns the day that holds them."""
+    db = scratch_database(spark, "ingest_repair")
+    table = _register_history(spark, data_dir, db)
+    run_ingest(spark, _member_task(table), read_table(spark, data_dir, "src_member"), DELTA_RUN, f"`{db}`.`run_metric`",
+               run_log_table=f"`{db}`.`run_log`", repair=True)
+    return spark.table(table).filter(F.col("ods_date") == extract.run_day(DELTA_RUN))
+
+
+def ingest_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the members deleted at the source, and return the current view without them."""
+    ledger = f"`{scratch_database(spark, 'ingest_deletes')}`.`deleted_member`"
+    history, keys = read_table(spark, data_dir, "ods_member"), [MEMBER_KEY]
+    record_deletes(spark, read_table(spark, data_dir, "src_member"), history, keys, ledger, extract.run_day(DELTA_RUN))
+    return view_without_deleted(history, spark.table(ledger), keys, MEMBER_TIME)

@@ -5,6 +5,7 @@
   cutoff; rows with a NULL time are kept and given the NULL-time sentinel.
 * incremental - rows strictly between two instants (the lower bound may be
   included when it comes from the clock rather than from landed data).
+* missed - rows that no load has landed: skipped runs, late changes.
 * watermark - lower bound of the next delta, derived from the landing table.
 
 Filters are expressed as plain comparisons against folded TIMESTAMP_NTZ
@@ -70,6 +71,18 @@ def incremental(df: DataFrame, ts: str, lower: str | dt.datetime, upper: str | d
     return df.filter(lo & (F.col(ts) < ntz(upper)))
 
 
+def missed(df: DataFrame, landed: DataFrame, ts: str, upper: str | dt.datetime) -> DataFrame:
+    """Rows with ``ts`` before ``upper`` that equal no landed row in every column of ``df`` (NULL equals NULL).
+
+    Only rows before ``upper`` are read from either side, and the join is on all columns,
+    so neither a hot value nor a column full of NULLs gathers in one task.
+    """
+    source, there = df.filter(F.col(ts) < ntz(upper)), landed.filter(F.col(ts) < ntz(upper)).select(*df.columns)
+    there = there.toDF(*[f"_lf_{c}" for c in df.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_lf_{c}")) for c in df.columns]
+    return source.join(there, same, "left_anti")
+
+
 class WatermarkPolicy(str, Enum):
     """How the lower bound of a delta is found.
 

@@ -26,6 +26,7 @@ import datetime as dt
 import logging
 import traceback
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -119,18 +120,32 @@ def _extract(spark: SparkSession, task: IngestTask, source: DataFrame, run_at: d
     return "delta", landing.stamp_run_date(rows, run_day), lower
 
 
+def _missed(spark: SparkSession, task: IngestTask, source: DataFrame, run_at: dt.datetime,
+            exists: bool) -> tuple[str, DataFrame, None]:
+    if not exists or not task.time_column:
+        raise ValueError(f"repairing {task.name} needs its landing table and a time column")
+    run_day = day_text(run_at)
+    landed = spark.table(task.landing_table).filter(F.col("ods_date") < F.lit(run_day))
+    wanted = landing.align_to_landing(source, landed.columns)
+    ensure_checkpoint_dir(spark)
+    rows = extract.missed(wanted, landed, task.time_column, run_at).checkpoint()  # kept first, as the landing table is read for it
+    return "repair", landing.stamp_run_date(rows, run_day), None
+
+
 def run_ingest(spark: SparkSession, task: IngestTask, source: DataFrame, run_at: str | dt.datetime,
                metrics_table: str | None = None, force: bool = False, run_log_table: str | None = None,
-               task_id: int | None = None) -> IngestRun:
+               task_id: int | None = None, repair: bool = False) -> IngestRun:
     """Land ``source`` for a run at ``run_at`` following the task's mode.
 
+    With ``repair``, every source row that no earlier day holds is landed under the run
+    date, however old its change is: what skipped runs and late changes left out.
     Appends a metrics row on success (to ``metrics_table``) and a success or
     failure row to ``run_log_table`` when one is given; a failure is re-raised.
     """
     if run_log_table is None:
-        return _run_ingest(spark, task, source, run_at, metrics_table, force)
+        return _run_ingest(spark, task, source, run_at, metrics_table, force, _missed if repair else _extract)
     try:
-        result = _run_ingest(spark, task, source, run_at, metrics_table, force)
+        result = _run_ingest(spark, task, source, run_at, metrics_table, force, _missed if repair else _extract)
     except Exception as exc:
         append_run_log(spark, run_log_table, task_id or 0, "ingest", "failure",
                        "".join(traceback.format_exception(exc)))
@@ -141,12 +156,12 @@ def run_ingest(spark: SparkSession, task: IngestTask, source: DataFrame, run_at:
 
 
 def _run_ingest(spark: SparkSession, task: IngestTask, source: DataFrame, run_at: str | dt.datetime,
-                metrics_table: str | None, force: bool) -> IngestRun:
+                metrics_table: str | None, force: bool, pick: Callable) -> IngestRun:
     submitted = dt.datetime.now()
     run_at = as_datetime(run_at)
     run_day = day_text(run_at)
     exists = landing.table_exists(spark, task.landing_table)
-    action, batch, lower = _extract(spark, task, source, run_at, exists)
+    action, batch, lower = pick(spark, task, source, run_at, exists)
     moved = Observation(f"ingest_{run_day}_{uuid.uuid4().hex[:12]}")
     observed = batch.observe(moved, F.count(F.lit(1)).alias("rows"), row_bytes(batch.drop("ods_date")).alias("bytes"))
     if exists:
