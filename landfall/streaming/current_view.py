@@ -1,90 +1,52 @@
 """The UPDATE current view kept up to date while landed rows arrive as a stream.
 
-The published view is a table partitioned into key buckets. Each micro-batch
-is reduced to its own latest rows per key, then only the buckets its keys fall
-in are re-merged with the view: a newer time replaces the key's rows, an equal
-time adds a tie, an older time changes nothing. So a micro-batch costs in
-proportion to the buckets it touches, not to the whole view.
-
-Rows remember the batch that brought them. A micro-batch replayed after a
-failure first takes its own rows out of the buckets it touches and merges
-again, which gives the same buckets whether or not its earlier attempt had
-written them: restarts neither lose nor double-count rows.
+Each micro-batch is reduced to its own latest rows per key and appended to the view's
+changes (see ``landfall.streaming.changes``). Reading merges them with the base: the
+largest time of a key wins, and rows that tie on it all stay. ``compact_view`` folds
+the changes into the base; run it now and then, between the stream's runs.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from landfall.operators.views import latest_per_key
-from landfall.session import ensure_checkpoint_dir
-from landfall.streaming.common import read_stream, run_available
-
-BATCH = "_lf_batch"
-BUCKET = "_lf_bucket"
-DEFAULT_BUCKETS = 64
-
-
-def _bucket(keys: list[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _create_view(spark: SparkSession, table: str, schema: StructType, location: str) -> None:
-    if spark.catalog.tableExists(table):
-        return
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (`{BUCKET}`) LOCATION '{location}'")
-
-
-def _overwrite_buckets(rows: DataFrame, table: str) -> None:
-    """Replace exactly the buckets present in ``rows`` (dynamic partition overwrite)."""
-    spark = rows.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-    spark.catalog.refreshTable(table)
-
-
-def apply_batch(batch: DataFrame, batch_id: int, view_table: str, keys: list[str], ts: str,
-                buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one micro-batch into the buckets of the view its keys fall in (idempotent per batch id)."""
-    session = batch.sparkSession
-    incoming = (latest_per_key(batch, keys, ts).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-                .withColumn(BUCKET, _bucket(keys, buckets)).checkpoint(eager=True))
-    # At most ``buckets`` small integers reach the driver; they become a partition filter.
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = (session.table(view_table).filter(F.col(BUCKET).isin(touched))
-               .filter(F.col(BATCH) != F.lit(batch_id)))
-    merged = latest_per_key(current.unionByName(incoming), keys, ts)
-    # Cut the lineage to the buckets being replaced before overwriting them.
-    _overwrite_buckets(merged.checkpoint(eager=True), view_table)
+from landfall.streaming import changes
+from landfall.streaming.common import ensure_table, read_stream, run_available
+
+#: Table property that keeps the view's keys and time column for its readers.
+MERGE_BY = "landfall.merge_by"
+
+
+def create_view(spark: SparkSession, table: str, schema: StructType, keys: list[str], ts: str, location: str) -> None:
+    """Create an empty view and its changes on first use: keys first, then the time, then the rest."""
+    rest = [f for f in schema.fields if f.name not in keys and f.name != ts]
+    ordered = StructType([schema[k] for k in keys] + [schema[ts]] + rest)
+    if not spark.catalog.tableExists(table):
+        ensure_table(spark, table, ordered, location)
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{MERGE_BY}' = '{json.dumps([keys, ts])}')")
+    changes.create_changes(spark, table, ordered, f"{location}__changes")
+
+
+def apply_batch(batch: DataFrame, batch_id: int, view_table: str, keys: list[str], ts: str) -> None:
+    """Append one micro-batch's latest rows to the view's changes (idempotent per batch id)."""
+    changes.write_changes(latest_per_key(batch, keys, ts), view_table, batch_id)
 
 
 def stream_current_view(spark: SparkSession, source_path: str, schema: StructType, keys: list[str], ts: str,
                         view_table: str, view_location: str, checkpoint: str, available_now: bool = True,
-                        files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS):
+                        files_per_trigger: int | None = None):
     """Start (and, with ``available_now``, run to the end) the stream maintaining ``view_table``."""
-    rest = [f for f in schema.fields if f.name not in keys and f.name != ts]
-    ordered = StructType([schema[k] for k in keys] + [schema[ts]] + rest
-                         + [StructField(BATCH, LongType()), StructField(BUCKET, IntegerType())])
-    _create_view(spark, view_table, ordered, view_location)
-    ensure_checkpoint_dir(spark)
+    create_view(spark, view_table, schema, keys, ts, view_location)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch, batch_id, view_table, keys, ts, buckets)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(batch, batch_id, view_table, keys, ts)
 
-    writer = (read_stream(spark, source_path, schema, files_per_trigger).writeStream.foreachBatch(merge)
+    writer = (read_stream(spark, source_path, schema, files_per_trigger).writeStream.foreachBatch(append)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -93,5 +55,12 @@ def stream_current_view(spark: SparkSession, source_path: str, schema: StructTyp
 
 
 def read_view(spark: SparkSession, view_table: str) -> DataFrame:
-    """The published view without its bookkeeping columns."""
-    return spark.table(view_table).drop(BATCH, BUCKET)
+    """The view with all changes so far."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {view_table}").filter(F.col("key") == MERGE_BY).first()
+    keys, ts = json.loads(found["value"])
+    return latest_per_key(spark.table(view_table).unionByName(changes.pending_changes(spark, view_table)), keys, ts)
+
+
+def compact_view(spark: SparkSession, view_table: str) -> None:
+    """Fold the changes so far into the view's base; the stream may go on afterwards."""
+    changes.fold(read_view(spark, view_table), view_table, max(changes.batches(spark, view_table), default=None))

@@ -78,18 +78,47 @@ def test_stream_run_reports(spark):
 
 
 def test_replayed_view_batch_changes_nothing(spark):
-    from landfall.streaming.current_view import BATCH, BUCKET, _create_view, apply_batch
-    from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+    from landfall.streaming.changes import batches, changes_table
 
     schema = "k bigint, ts int, v string"
     b0 = spark.createDataFrame([(1, 1, "a"), (2, 2, "b"), (3, 3, "c")], schema)
     b1 = spark.createDataFrame([(1, 5, "a2"), (2, 2, "b-tie"), (3, 1, "old")], schema)
+    b2 = spark.createDataFrame([(1, 4, "late"), (4, 1, "d")], schema)
     table = f"`{scratch_database(spark, 'replay')}`.`view`"
-    fields = b0.schema.fields + [StructField(BATCH, LongType()), StructField(BUCKET, IntegerType())]
-    _create_view(spark, table, StructType(fields), scratch_path(spark, "view"))
-    apply_batch(b0, 0, table, ["k"], "ts", buckets=4)
-    apply_batch(b1, 1, table, ["k"], "ts", buckets=4)
+    current_view.create_view(spark, table, b0.schema, ["k"], "ts", scratch_path(spark, "view"))
+    current_view.apply_batch(b0, 0, table, ["k"], "ts")
+    current_view.apply_batch(b1, 1, table, ["k"], "ts")
     once = _rows(current_view.read_view(spark, table))
-    apply_batch(b1, 1, table, ["k"], "ts", buckets=4)
+    current_view.apply_batch(b1, 1, table, ["k"], "ts")
     assert _rows(current_view.read_view(spark, table)) == once
     assert once == [(1, 5, "a2"), (2, 2, "b"), (2, 2, "b-tie"), (3, 3, "c")]
+    assert spark.table(changes_table(table)).count() == 6  # a batch writes its own rows alone
+
+    current_view.compact_view(spark, table)
+    assert _rows(current_view.read_view(spark, table)) == once == _rows(spark.table(table))
+    current_view.apply_batch(b1, 1, table, ["k"], "ts")  # replayed after it was folded
+    current_view.apply_batch(b2, 2, table, ["k"], "ts")
+    current_view.compact_view(spark, table)
+    assert _rows(current_view.read_view(spark, table)) == [*once, (4, 1, "d")]
+    assert batches(spark, table) == [2]
+
+
+def test_streamed_upserts_in_any_cut(spark):
+    from landfall.sinks import catalog
+    from landfall.streaming import export
+
+    target = spark.createDataFrame([(1, "old", 99, "kept"), (2, "two", 1, "note")], "K bigint, Name string, TS int, NOTE string")
+    rows = [(1, "first", 5), (3, "new", 1), (1, "late", 4), (3, "newer", 2), (None, "no key", 9), (1, "last", 6), (3, None, 3), (3, "old", 1)]
+    want = [(1, "last", 6, "kept"), (2, "two", 1, "note"), (3, None, 3, None)]
+    for cuts, fold in (([8], False), ([2, 5, 8], True), ([1, 2, 3, 4, 5, 6, 7, 8], False)):
+        table = f"`{scratch_database(spark, 'upsert')}`.`target`"
+        catalog.create_like(spark, target, table)
+        folder, moved, ck = (scratch_path(spark, n) for n in ("in", "changes", "ck"))
+        for lo, hi in zip([0, *cuts], cuts):
+            batch = spark.createDataFrame(rows[lo:hi], "k bigint, name string, ts int")
+            batch.coalesce(1).write.mode("append").parquet(folder)
+            for _ in range(2):  # the second run finds nothing new
+                export.stream_export_upsert(spark, folder, batch.schema, table, ["K"], "ts", moved, ck)
+            if fold:
+                export.compact_target(spark, table, ["K"])
+        assert _rows(export.read_target(spark, table, ["K"])) == want
