@@ -145,8 +145,12 @@ def latest_watermark(spark: SparkSession, table: str, ts: str, run_at: str | dt.
     settles it. A long history is therefore not scanned to find one value.
     """
     day = day_text(as_datetime(run_at))
-    history = spark.table(table)
-    for candidate in reversed([d for d in landed_days(spark, table) if d < day]):
+    return newest_time(spark.table(table), ts, [d for d in landed_days(spark, table) if d < day], run_at)
+
+
+def newest_time(history: DataFrame, ts: str, days: list[str], run_at: str | dt.datetime) -> dt.datetime:
+    """The largest time in the newest of the days, given in order, that has one; else midnight before the run's day."""
+    for candidate in reversed(days):
         found = history.filter(F.col(PARTITION_COLUMN) == F.lit(candidate)).agg(F.max(ts)).first()[0]
         if found is not None:
             return found
