@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from landfall.jobs import catalog, export, extract, landing, profile, runs, views
+from landfall.jobs import catalog, export, extract, landing, profile, runs, tasks, views
 
-MODULES = [catalog, export, extract, landing, profile, runs, views]
+MODULES = [catalog, export, extract, landing, profile, runs, tasks, views]
 
 
 def available_jobs() -> dict:

@@ -36,6 +36,19 @@ FROM o LEFT JOIN b ON o.task_kind = b.task_kind AND o.task_id = b.task_id
 GROUP BY o.task_kind, o.task_id
 """
 
+EXPORT_STALENESS_SQL = """
+WITH l AS (SELECT DISTINCT id, lower(sink_db) AS db, lower(sink_table) AS tbl FROM ingest_task),
+ok AS (SELECT * FROM run_log WHERE state = 'success'),
+e AS (SELECT ok.id, ok.task_id, ok.ts, lower(t.source_db) AS db, lower(t.source_table) AS tbl
+      FROM ok JOIN export_task t ON t.id = ok.task_id WHERE ok.task_kind = 'export'),
+i AS (SELECT DISTINCT l.db, l.tbl, ok.ts FROM ok JOIN l ON l.id = ok.task_id WHERE ok.task_kind = 'ingest')
+SELECT e.id AS log_id, e.task_id, e.ts AS exported_at, max(i.ts) AS loaded_at,
+       max(i.ts) IS NULL OR CAST(max(i.ts) AS DATE) < CAST(e.ts AS DATE) AS stale
+FROM e LEFT JOIN i ON i.db = e.db AND i.tbl = e.tbl AND i.ts <= e.ts
+WHERE EXISTS (SELECT 1 FROM l WHERE l.db = e.db AND l.tbl = e.tbl)
+GROUP BY e.id, e.task_id, e.ts
+"""
+
 TASK_FRESHNESS_SQL = f"""
 WITH l AS (SELECT task_id, max(ts) AS last_success FROM run_log
            WHERE task_kind = 'ingest' AND state = 'success' GROUP BY task_id)
@@ -98,3 +111,8 @@ def approx_run_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_elapsed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear model of run seconds from rows and bytes read."""
     return runs.fit_linear_frame(_metrics(spark, data_dir), "elapsed_seconds", ["input_rows", "input_data"])
+
+
+def export_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which exports sent data that hadn't been loaded that day."""
+    return runs.export_staleness(_log(spark, data_dir), read_table(spark, data_dir, "export_task"), read_table(spark, data_dir, "ingest_task"))

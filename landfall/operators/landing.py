@@ -112,9 +112,16 @@ def landed_days(spark: SparkSession, table: str) -> list[str]:
     return sorted(days)
 
 
-def later_partition_exists(spark: SparkSession, table: str, day: str) -> bool:
-    """True when the table holds a partition dated after ``day``, empty partitions included."""
-    return any(d > day for d in landed_days(spark, table))
+def _bring_home(spark: SparkSession, table: str, day: str) -> None:
+    """Point a day's partition back at the table's own folder, if merging its files has moved it.
+
+    An overwrite leaves the catalog with the table's own folder for the day, wherever it wrote.
+    """
+    partition = f"PARTITION (`{PARTITION_COLUMN}` = '{day}')"
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {table} {partition}").filter(F.col("col_name") == "Location").collect()
+    here, root = (r["data_type"].rstrip("/") for r in found)  # the partition's, then the table's
+    if here != f"{root}/{PARTITION_COLUMN}={day}":
+        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{root}/{PARTITION_COLUMN}={day}'")
 
 
 def overwrite_day(df: DataFrame, table: str, day: str, force: bool = False) -> None:
@@ -132,7 +139,8 @@ def overwrite_day(df: DataFrame, table: str, day: str, force: bool = False) -> N
     if not parts or parts[0] != PARTITION_COLUMN:
         raise LandingError(f"{table} is not partitioned by {PARTITION_COLUMN} first")
     subs = parts[1:]
-    if not force and later_partition_exists(spark, table, day):
+    days = landed_days(spark, table)
+    if not force and any(d > day for d in days):
         raise LandingError(f"{table} has partitions after {day}; rerun refused without force")
     table_cols = [c for c in data_columns(spark, table) if c not in parts]
     batch = align_to_landing(df, table_cols + subs)
@@ -148,6 +156,8 @@ def overwrite_day(df: DataFrame, table: str, day: str, force: bool = False) -> N
     # whatever mode the session otherwise uses.
     spark.conf.set(mode_key, "static")
     try:
+        if not subs and day in days:
+            _bring_home(spark, table, day)
         spec = f"`{PARTITION_COLUMN}` = '{day}'" + "".join(f", `{c}`" for c in subs)
         select = ", ".join(f"`{c}`" for c in table_cols + subs)
         spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {select} FROM `{view}`")

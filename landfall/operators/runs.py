@@ -122,3 +122,29 @@ def fit_linear(df: DataFrame, label: str, features: list[str]) -> list[tuple[str
 def fit_linear_frame(df: DataFrame, label: str, features: list[str]) -> DataFrame:
     """The fitted coefficients as rows ``(term, estimate)``."""
     return df.sparkSession.createDataFrame(fit_linear(df, label, features), "term string, estimate double")
+
+
+def export_staleness(log: DataFrame, exports: DataFrame, ingests: DataFrame) -> DataFrame:
+    """For every successful export the newest successful load of its source table before it.
+
+    ``stale`` is true if there was none, or none on the export's own day. A load in the
+    same second counts as before. Runs of unknown tasks, and exports of tables that no
+    ingest loads, are left out.
+    """
+    def table(db: str, name: str) -> F.Column:
+        return F.struct(F.lower(db).alias("db"), F.lower(name).alias("name")).alias("table")
+
+    done = log.filter(F.col("state") == "success")
+    loads = ingests.select(F.col("id").alias("task_id"), table("sink_db", "sink_table"))
+    sent = (done.filter(F.col("task_kind") == "export")
+            .join(exports.select(F.col("id").alias("task_id"), table("source_db", "source_table")), "task_id")
+            .join(loads.select("table").distinct(), "table", "left_semi"))
+    loaded = done.filter(F.col("task_kind") == "ingest").join(loads, "task_id").select("table", "ts").distinct()
+    # One line of events for each table, loads before exports of the same second.
+    events = (sent.select("table", "ts", F.col("id").alias("log_id"), "task_id", F.lit(None).cast("timestamp_ntz").alias("load_ts"))
+              .unionByName(loaded.select("table", "ts", F.lit(None).cast("bigint").alias("log_id"), F.lit(None).cast("bigint").alias("task_id"),
+                                         F.col("ts").alias("load_ts"))))
+    so_far = Window.partitionBy("table").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    out = events.withColumn("loaded_at", F.max("load_ts").over(so_far)).filter(F.col("log_id").isNotNull())
+    stale = F.col("loaded_at").isNull() | (F.to_date("loaded_at") < F.to_date("ts"))
+    return out.select("log_id", "task_id", F.col("ts").alias("exported_at"), "loaded_at", stale.alias("stale"))

@@ -1,6 +1,7 @@
 """Merging small files and landing a source whose columns change."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,3 +72,18 @@ def test_days_before_and_after_a_change_read_as_one(spark):
     with pytest.raises(LandingError):
         generations.land_day(wide, table, "d1")
     assert _rows(generations.read_generations(spark, table).where("ods_date >= 'd3'")) == [(3, 1, dt.date(2024, 1, 1), "d3")]
+
+
+def test_mart_equals_one_over_all_trades_in_any_order(spark):
+    from landfall.plans.mart import apply_load, read_mart
+
+    schema = "create_time timestamp_ntz, area_code string, member_id bigint, amount decimal(12,2)"
+    at = lambda day: None if day is None else dt.datetime(2024, 1, day, 3)
+    loads = [[(at(1), "a", 1, 5), (at(1), "a", 1, -2), (at(2), None, None, 1)], [(at(3), "a", 2, 1)], [(at(1), "a", 3, 1), (None, "b", 1, 4)]]
+    db = scratch_database(spark, "mart")
+    for nth in (0, 1, 2, 0, 1):
+        rows = spark.createDataFrame([(*r[:3], Decimal(r[3])) for r in loads[nth]], schema)
+        apply_load(rows, nth, f"`{db}`.`trades`", f"`{db}`.`mart`")
+    day = lambda n: dt.date(2024, 1, n)
+    got = {tuple(r)[:4]: int(r.amount) for r in read_mart(spark, f"`{db}`.`mart`").collect()}
+    assert got == {(day(1), "a", 3, 2): 4, (day(2), None, 1, 0): 1, (day(3), "a", 1, 1): 1, (None, "b", 1, 1): 4}
