@@ -218,13 +218,14 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negat
         F.col("window").alias("positive_score"), F.col("score").alias("negative_score"))
 
 
-def embedding_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hard negatives for every fiftieth embedding, in 256ths of a component.
+def whole_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label",
+                  scale: int = 256) -> DataFrame:
+    """Id, label and vector in whole steps of 1 / ``scale``, rounded down; vectors that aren't finite are left out."""
+    rows = vectors.where(_finite(F.col(vector_column)))
+    return rows.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"),
+                       F.transform(vector_column, lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
 
-    Every seventh embedding first moves to the next of the ten labels, which makes rows
-    that are close to an anchor but labelled otherwise.
-    """
-    rows = table(spark, sf_dir, "embeddings").where(_finite(F.col("embedding")))
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    return hard_negatives(rows.select(F.col("vec_id").alias("id"), label.alias("label"), vector.alias("vector")), F.col("id") % 50 == 0)
+
+def embedding_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding."""
+    return hard_negatives(whole_vectors(table(spark, sf_dir, "embeddings")), F.col("id") % 50 == 0)

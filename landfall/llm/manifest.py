@@ -150,8 +150,5 @@ def dataset_manifest(rows: DataFrame, columns: list[str], id_column: str = "doc_
 
 
 def document_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Proofs for all documents, tried on a copy in which every seventh id has another number of characters."""
-    docs = table(spark, sf_dir, "documents")
-    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
-    now = row_digest("doc_id", "source", "lang", F.col("n_chars") + F.when(changed, 1).otherwise(0), "text")
-    return dataset_manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], claimed=now, with_steps=False)
+    """The manifest of all documents, with a tree for each language."""
+    return dataset_manifest(table(spark, sf_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"])
