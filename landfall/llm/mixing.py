@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from landfall.llm.common import free_name, settled, table, uniform, word_count
 
-#: Steps in which a source's keys are first summed; only the step that holds the cut is sorted row by row.
-STEPS = 4096
+#: Steps, for each doubling of the key, in which a source's keys are first summed; only the step that holds the cut is
+#: sorted row by row. Steps that grow with the key hold at most a thousandth of the rows, whatever their weights are.
+STEPS = 256
+#: Up to so many sources the plan, one short row for each, is sent to all tasks.
+MOST_SOURCES = 10_000
 #: Signs that running prose hardly uses.
 _SIGNS = "#$%&*|<>{}[]=^~/\\@_"
 
@@ -51,13 +54,14 @@ def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     holds all its words; the rest comes from the documents with the smallest
     exponential keys, -ln(u) / quality, whose words reach the target. The numbers u
     come from ids, so a rerun takes the same documents, and repeated rows go together.
-    Null texts have size 0, and null sources form a source of their own.
+    Null texts have size 0, and null sources form a source of their own. Texts without
+    words come with the whole epochs only. A column ``into`` of ``docs`` is replaced.
     """
     quality = prose_share(text_column) if quality is None else quality
     group = F.coalesce(F.concat(F.lit("="), F.col(source_column)), F.lit(""))
     key = -F.log(uniform(F.col(id_column), seed=seed)) / quality
     own = F.struct(word_count(text_column).alias("size"), key.alias("key"), group.alias("group"),
-                   F.floor((1 - F.exp(-key)) * STEPS).cast("int").alias("step"))
+                   F.floor(F.log2(key) * STEPS).cast("int").alias("step"))
     rows = settled(docs.select(F.col(source_column).alias("source"), own.alias("own")).select("source", "own.*"))
 
     steps = settled(rows.groupBy("source", "group", "step").agg(F.sum("size").alias("words")))
@@ -67,6 +71,8 @@ def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     plan = targets.withColumn("group", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).withColumn("epochs", epochs)
     plan = settled(plan.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")).drop("source"))
 
+    few = plan.count() <= MOST_SOURCES
+
     so_far = F.sum("words").over(Window.partitionBy("group").orderBy("step"))
     cut = steps.withColumn("before", so_far - F.col("words")).join(plan.select("group", "rest"), "group")
     cut = cut.where("before <= rest and rest < before + words").select("group", "step", "before", "rest")
@@ -77,12 +83,12 @@ def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     own_, group_, plan_ = (free_name(docs, x) for x in ("_own", "_group", "_plan"))
     plan = plan.select(F.col("group").alias(group_), F.struct("source_size", "target", "epochs", "cut_step", "cut_key").alias(plan_))
 
-    out = docs.withColumn(own_, own).join(plan, F.col(own_)["group"] == F.col(group_))
+    out = docs.withColumn(own_, own).join(F.broadcast(plan) if few else plan, F.col(own_)["group"] == F.col(group_))
     mine, its = F.col(own_), F.col(plan_)
     chosen = (mine["step"] < its["cut_step"]) | ((mine["step"] == its["cut_step"]) & (mine["key"] <= its["cut_key"]))
-    copies = its["epochs"] + F.coalesce(chosen, F.lit(False)).cast("long")
+    copies = its["epochs"] + F.coalesce(chosen & (mine["size"] > 0), F.lit(False)).cast("long")
     mix = F.struct(mine["size"].alias("size"), its["source_size"].alias("source_size"), its["target"].alias("target"), copies.cast("long").alias("copies"))
-    return out.select(*[F.col(f"`{c}`") for c in docs.columns], mix.alias(into))
+    return out.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != into.lower()], mix.alias(into))
 
 
 def mixture(docs: DataFrame, **options) -> DataFrame:

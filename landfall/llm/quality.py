@@ -54,13 +54,16 @@ class QualityModel:
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """Share of label 1 among the nearest labelled texts, each counted by its similarity."""
-        out = np.full(len(texts), 0.5)
         k = min(NEIGHBOURS, len(self.labels))
+        out = np.full(len(texts), self.labels.mean() if k else 0.5)
         for at in range(0, len(texts) if k else 0, BLOCK):
-            cosines = self.latent(texts[at : at + BLOCK]) @ self.vectors.T
+            own = self.latent(texts[at : at + BLOCK])
+            cosines = own @ self.vectors.T
             near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
             votes = np.maximum(np.take_along_axis(cosines, near, axis=1), 1e-6) ** 8
-            out[at : at + BLOCK] = (votes * self.labels[near]).sum(axis=1) / votes.sum(axis=1)
+            score = (votes * self.labels[near]).sum(axis=1) / votes.sum(axis=1)
+            # Nothing is similar to a text without terms.
+            out[at : at + BLOCK] = np.where(own.any(axis=1), score, out[at : at + BLOCK])
         return out
 
 
@@ -81,8 +84,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     """Add a column ``into`` from 0 to 1 to all documents, by whole texts.
 
     The labelled vectors are a bounded sample, sent to every task; each document is
-    compared with all of them. Null texts are scored as empty ones. Without any label
-    every score is 0.5.
+    compared with all of them. Null texts are scored as empty ones, which get the share of
+    label 1 among the labelled. Without any label every score is 0.5.
     """
     sample = labelled_sample(docs, labels, label_column, id_column, text_column).orderBy("id", "text").toPandas()
     model = fit_quality(sample["text"].tolist(), sample["label"].tolist())

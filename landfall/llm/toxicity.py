@@ -1,4 +1,7 @@
-"""Find toxic documents by how well dictionaries of toxic and of ordinary text compress them."""
+"""Find toxic documents by telling word stems, in windows that a dictionary of such stems compresses better.
+
+The labelled texts teach the stems. How often they occur in those windows makes the score.
+"""
 
 from __future__ import annotations
 

@@ -1,13 +1,14 @@
 """Mixing, sharding, pseudonyms and the two classifiers on built rows."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.llm.mixing import mixed, mixture
-from landfall.llm.pseudonyms import pseudonymised
+from landfall.llm.pseudonyms import pseudonymised, session_key
 from landfall.llm.quality import quality_scores
 from landfall.llm.sharding import interleaved_shards
 from landfall.llm.toxicity import toxicity_scores
@@ -35,6 +36,8 @@ def test_sources_reach_their_targets(docs):
         assert r.source_size == sum(x.size for x in own)
         assert abs(sum(x.size * x.copies for x in own) - r.target) <= 40
         assert max(x.copies for x in own) - min(x.copies for x in own) <= 1 and max(x.copies for x in own) <= 2
+    assert all(x.copies <= 1 for x in rows if x.size == 0 and sources[x.source].target < 2 * sources[x.source].source_size)
+    assert mixed(docs).columns == ["doc_id", "text", "source", "_own", "mix"]
     again = mixture(docs)
     assert again.columns == docs.columns and again.count() == sum(r.copies for r in rows)
 
@@ -83,6 +86,28 @@ def test_cards_beside_other_numbers_are_replaced(spark):
     assert got[12] == texts[15]
 
 
+def test_formats_of_other_countries(spark):
+    # All values are made up for the test.
+    texts = ["+49 30 12345678", "+44 20 7946 0958", "06 12 34 56 78", "020 7946 0958", "12/31/2024", "2024/12/31", "DE89370400440532013000",
+             "GB29 NWBK 6016 1331 9268 19", "2001:db8::1", "2001:0db8:85a3:0000:0000:8a2e:0370:7334"]
+    plain = ["at 12:30:45", "std::vector", "0.123.456", "pages 10 20 30", "ISO 9001 2015", "order 0001234567"]
+    rows = spark.createDataFrame([(i, f"see {t}, then") for i, t in enumerate(texts + plain)], "doc_id long, text string")
+    got = [r.text.removeprefix("see ").removesuffix(", then") for r in pseudonymised(rows, "k").orderBy("doc_id").collect()]
+    assert got[len(texts) :] == plain
+    for old, new in zip(texts, got):
+        assert new != old and re.sub(r"[\da-f]", "0", new) == re.sub(r"[\da-f]", "0", old)
+    assert got[0][:3] == "+49" and got[1][:3] == "+44" and got[2][0] == got[3][0] == "0"
+    assert got[4].split("/")[2] + "/" + "/".join(got[4].split("/")[:2]) == got[5]
+    for account in got[6:8]:
+        account = account.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def test_key_is_drawn_once_for_a_session(spark):
+    session = spark.newSession()
+    assert session_key(session) == session_key(session) != session_key(spark.newSession())
+
+
 def test_permutation_is_one_to_one(spark):
     rows = spark.range(3000).select((F.lit(10**12) + F.col("id")).cast("string").alias("text"))
     assert pseudonymised(rows, "k").distinct().count() == 3000
@@ -114,6 +139,13 @@ def test_held_out_documents_are_told_apart(labelled, scores, label, cut):
     assert scores(none.select("doc_id", "text"), none).count() == 0
 
 
+def test_quality_of_empty_texts_is_the_usual_one(labelled):
+    sample = labelled.where("doc_id < 300 and (quality = 1 or doc_id % 2 = 0)")
+    share = sample.selectExpr("avg(quality)").first()[0]
+    got = quality_scores(labelled.select("doc_id", "text"), sample, into="s").where("doc_id > 900").collect()
+    assert [r.s for r in got] == [pytest.approx(share)] * 2
+
+
 def test_empty_table(docs):
     none = docs.limit(0)
     assert mixture(none).count() == 0 and interleaved_shards(none, 4).count() == 0 and pseudonymised(none, "k").count() == 0
