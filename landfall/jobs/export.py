@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from landfall.operators import drift, export
 from landfall.plans.entry import open_export_rows
 from landfall.plans.export import ExportTask, run_export
-from landfall.session import scratch_database
+from landfall.plans.mirror import mirror_snapshot, read_mirror
+from landfall.session import scratch_database, scratch_path
 from landfall.sinks import catalog
 from landfall.sources.files import read_table
 
@@ -155,6 +156,12 @@ SELECT r.id, r.keys, r.key_source,
 FROM r
 """
 
+EXPORT_MIRROR_SQL = """
+SELECT m.member_id AS MEMBER_ID, m.nick_name AS Nick_Name, m.area_code AS AREA_CODE, m.balance AS BALANCE,
+       m.member_level AS Member_Level, m.update_time AS UPDATE_TIME, t.SYNC_NOTE
+FROM src_member m LEFT JOIN tgt_member_pk t ON t.MEMBER_ID = m.member_id
+"""
+
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ods_member")
@@ -257,6 +264,14 @@ def export_upsert_any_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def export_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the primary-key target mirror the member snapshot, deletes included; returns the target."""
+    table = _target_copy(spark, data_dir, "tgt_member_pk")
+    done = mirror_snapshot(read_table(spark, data_dir, "src_member"), table, ["MEMBER_ID"], scratch_path(spark, "mirror_changes"))
+    log.info("mirrored members: %s", done)
+    return read_mirror(spark, table, ["MEMBER_ID"])
+
+
 def export_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one export task end to end (macro filter, align, upsert, run log); returns the target."""
     db = scratch_database(spark, "export_task")

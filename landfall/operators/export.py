@@ -27,6 +27,7 @@ from landfall.functions.dates import expand_filter, expand_filter_column
 from landfall.operators.joins import attach_by_key
 
 MATCHED = "_lf_matched"
+ACTION = "_lf_action"
 HOT_SHARE = 0.01  # target keys holding at least this share of the rows are spread over salted tasks
 JSON_STRING_ARRAY = r'^\s*\[\s*(?:"(?:[^"\\]|\\.)*"\s*(?:,\s*"(?:[^"\\]|\\.)*"\s*)*)?\]\s*$'
 
@@ -100,6 +101,25 @@ def upsert_result(target: DataFrame, batch: DataFrame, keys: list[str], unique_t
     return kept.unionByName(inserted)
 
 
+def differing_rows(target: DataFrame, snapshot: DataFrame, keys: list[str]) -> DataFrame:
+    """What makes ``target`` mirror ``snapshot`` (aligned to it): its new, changed and superfluous rows.
+
+    ``keys`` repeat on neither side. Returns whole target rows with an ``ACTION``: insert,
+    update or delete. Values are compared as the target's types hold them; NULL equals
+    NULL and text compares exactly. Columns that the snapshot lacks keep the target's value.
+    """
+    types = {f.name: f.dataType for f in target.schema.fields}
+    shared = [c for c in target.columns if c in snapshot.columns and c not in keys]
+    incoming = snapshot.select(*[F.col(k).cast(types[k]).alias(k) for k in keys],
+                               F.struct(F.lit(1).alias("_lf_row"), *[F.col(c).cast(types[c]).alias(c) for c in shared]).alias("_lf_new"))
+    own = target.withColumn("_lf_old", F.struct(F.lit(1).alias("_lf_row"), *shared))
+    new, old = F.col("_lf_new"), F.col("_lf_old")
+    action = F.when(new.isNull(), "delete").when(old.isNull(), "insert").otherwise("update")
+    return own.join(incoming, keys, "full_outer").where(~new.eqNullSafe(old)).select(
+        *[F.when(new.isNotNull(), new[c]).otherwise(F.col(c)).alias(c) if c in shared else F.col(c) for c in target.columns],
+        action.alias(ACTION))
+
+
 def conform(batch: DataFrame, target: DataFrame) -> DataFrame:
     """``batch`` with the target's columns in the target's order; missing columns are NULL."""
     types = {f.name: f.dataType for f in target.schema.fields}
