@@ -17,7 +17,7 @@ BLOCK = 2048
 #: The cell centres are fitted on about this many vectors; every vector is then assigned.
 FIT_VECTORS = 20_000
 #: One centre for so many vectors, up to MOST_CELLS.
-CELL_VECTORS, MOST_CELLS = 2000, 256
+CELL_VECTORS, MOST_CELLS = 2000, 2048
 
 
 def _finite(vector: Column) -> Column:
@@ -44,10 +44,11 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, passes: int = 12) -> np.nd
 
 
 def _with_cells(vectors: DataFrame, centres: np.ndarray, cosine: float) -> DataFrame:
-    """Each vector in its own cell, and as a guest in every cell where a vector close enough may live.
+    """Each vector in its own cell, and as a guest in every earlier cell where a vector close enough may live.
 
     If v is nearest to centre c and w to centre d, then v·(c - d) is at most
-    |v - w| |c - d|, and a cosine fixes |v - w|.
+    |v - w| |c - d|, and a cosine fixes |v - w|. Of such a pair the one from the later
+    cell is the guest, so the two meet once.
     """
     between = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T)) * math.sqrt(2 - 2 * cosine) + 1e-9
 
@@ -59,6 +60,8 @@ def _with_cells(vectors: DataFrame, centres: np.ndarray, cosine: float) -> DataF
                     products = unit @ centres.T
                     home = products.argmax(axis=1)
                     row, cell = np.nonzero(products.max(axis=1)[:, None] - products <= between[home])
+                    earlier = cell <= home[row]
+                    row, cell = row[earlier], cell[earlier]
                 else:  # of another length than most: one cell for all of that length
                     home, row = np.full(len(part), -unit.shape[1]), np.arange(len(part))
                     cell = home
@@ -85,8 +88,10 @@ def _links_of_block(cosine: float):
             np.minimum.at(right, columns, left[rows])
             if left.sum(dtype=object) + right.sum(dtype=object) == before:
                 break
+        # Two vectors at home here meet from both sides; a guest's links are counted with its host's.
+        links = np.where(other["guest"], near.sum(axis=0), 0)
         return pd.concat([pd.DataFrame({"id": a, "n_links": near.sum(axis=1), "least": left}),
-                          pd.DataFrame({"id": b, "n_links": 0, "least": right})[near.any(axis=0)]])
+                          pd.DataFrame({"id": b, "n_links": links, "least": right})[near.any(axis=0)]])
 
     return run
 
@@ -121,8 +126,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     blocks = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = placed.join(blocks, ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    own = placed.where("not guest").select("label", "cell", F.col("block").alias("i"), each.alias("j"), "id", "vector", F.lit(True).alias("own"))
-    other = placed.select("label", "cell", each.alias("i"), F.col("block").alias("j"), "id", "vector", F.lit(False).alias("own"))
+    own = placed.where("not guest").select("label", "cell", F.col("block").alias("i"), each.alias("j"), "id", "guest", "vector", F.lit(True).alias("own"))
+    other = placed.select("label", "cell", each.alias("i"), F.col("block").alias("j"), "id", "guest", "vector", F.lit(False).alias("own"))
     found = settled(own.union(other).groupBy("label", "cell", "i", "j").applyInPandas(
         _links_of_block(cosine), "id long, n_links long, least long"))
 

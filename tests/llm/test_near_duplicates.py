@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from landfall.llm import near_duplicates as near_duplicates_module
 from landfall.llm.near_duplicates import near_duplicates, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string, id int"
@@ -54,6 +55,24 @@ def test_groups_equal_all_pairs(spark, rows, percent):
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(_sets(t)) for i, t, *_ in rows}
 
 
+def test_many_blocks_and_parts(spark, rows, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 3)
+    monkeypatch.setattr(near_duplicates_module, "PART", 2)
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in got} == _brute(rows, 80)
+
+
+def test_every_group_of_a_bucket_meets_the_others(spark, monkeypatch):
+    """Seven sketches in one bucket, all alike: pairs of different groups are found, in blocks of two."""
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 2)
+    sketch = bytearray(range(256)) * 2
+    groups = {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 5, 7: 7}
+    members = spark.createDataFrame([(9, 0, i, g, 300, sketch) for i, g in groups.items()],
+                                    "key long, band int, id long, component long, n_shingles long, sketch binary")
+    got = sorted(map(tuple, near_duplicates_module._between_groups(members, 0.73).collect()))
+    assert got == [(a, b) for a in groups for b in groups if a < b and groups[a] != groups[b]]
+
+
 def test_one_document_of_each_group_stays(spark, rows):
     got = without_near_duplicates(spark.createDataFrame(rows, SCHEMA))
     assert got.columns == ["doc_id", "text", "component_id", "id"]

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.llm import vectors as vectors_module
 from landfall.llm.top_k import top_k_inner_product
 from landfall.llm.vectors import near_duplicate_vectors
 
@@ -18,7 +19,10 @@ def vectors():
     return [(i, v.tolist(), i % 2) for i, v in enumerate(np.vstack([base, near]))]
 
 
-def test_links_equal_all_pairs(spark, vectors):
+@pytest.mark.parametrize("block, cell", [(2048, 2000), (7, 20)])
+def test_links_equal_all_pairs(spark, vectors, monkeypatch, block, cell):
+    monkeypatch.setattr(vectors_module, "BLOCK", block)
+    monkeypatch.setattr(vectors_module, "CELL_VECTORS", cell)
     got = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(vectors + ODD, "vec_id long, embedding array<double>, label int")).collect()}
     x, label = np.array([v for _, v, _ in vectors]), np.array([k for *_, k in vectors])
     x /= np.linalg.norm(x, axis=1, keepdims=True)
