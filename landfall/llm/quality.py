@@ -14,12 +14,17 @@ from landfall.llm.common import table
 from landfall.llm.labelled import labelled_sample, part_of
 from landfall.llm.shingles import shingle_sets
 
-#: Columns that hashed terms fall into, length of the latent vectors, and neighbours that vote.
-TERMS, LATENT, NEIGHBOURS = 2048, 48, 15
+#: Columns that hashed runs of signs and hashed words fall into.
+RUNS, WORDS = 2048, 2048
+TERMS = RUNS + WORDS
+#: Weight of a word beside a run of signs; words tell the topic more than the quality.
+WORD_WEIGHT = 0.25
+#: Length of the latent vectors, and neighbours that vote.
+LATENT, NEIGHBOURS = 48, 15
 #: Texts that are compared with the labelled ones together.
 BLOCK = 256
 
-# A term is a run of three signs with letters reduced to small, capital or beyond ASCII and digits to one.
+# Terms are the text's words, and runs of three signs with letters reduced to small and capital ones, digits to one.
 _SHAPE = np.arange(256)
 _SHAPE[ord("a") : ord("z") + 1], _SHAPE[ord("A") : ord("Z") + 1], _SHAPE[ord("0") : ord("9") + 1] = 97, 65, 48
 _SHAPE[128:] = 97
@@ -33,12 +38,21 @@ def term_counts(texts: list[str]) -> np.ndarray:
         shape = _SHAPE[np.frombuffer(text.encode(), np.uint8)]
         if len(shape) > 2:
             runs = (shape[:-2] * 7919 + shape[1:-1] * 104_729 + shape[2:] * 1_299_709) >> 3
-            row[:TERMS] = np.bincount(runs % TERMS, minlength=TERMS) / len(runs)
+            row[:RUNS] = np.bincount(runs % RUNS, minlength=RUNS) / len(runs)
         if len(distinct):
+            row[RUNS:TERMS] = np.bincount((distinct % np.uint64(WORDS)).astype(np.int64), minlength=WORDS) / len(distinct)
             row[TERMS] = max(0.0, 1 - len(distinct) / len(text.split())) ** 2 if text.split() else 0
     return out
 
 
+def strongest_axes(rows: np.ndarray, passes: int = 8) -> np.ndarray:
+    """The directions in which the rows are longest, as columns: their first right singular vectors."""
+    basis = np.random.default_rng(0).normal(size=(rows.shape[1], LATENT + 16))
+    for _ in range(passes):
+        basis, _ = np.linalg.qr(rows.T @ (rows @ basis))
+    return basis @ np.linalg.svd(rows @ basis, full_matrices=False)[2][:LATENT].T
+
+
 @dataclass
 class QualityModel:
     """The way into the latent space, and the labelled vectors there."""
@@ -73,8 +87,8 @@ def fit_quality(texts: list[str], labels: list[int]) -> QualityModel:
         return QualityModel(np.ones(TERMS + 1), np.eye(TERMS + 1, 1), np.zeros((0, 1)), np.zeros(0))
     counts = np.sqrt(term_counts(texts))
     weights = np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0))) + 1
-    _, axes = np.linalg.eigh((counts * weights).T @ (counts * weights))
-    model = QualityModel(weights, axes[:, -LATENT:].copy(), np.zeros((0, LATENT)), np.asarray(labels, dtype=float))
+    weights[RUNS:TERMS] *= WORD_WEIGHT
+    model = QualityModel(weights, strongest_axes(counts * weights), np.zeros((0, LATENT)), np.asarray(labels, dtype=float))
     model.vectors = model.latent(texts)
     return model
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.mixing import mixed, mixture
 from landfall.llm.pseudonyms import pseudonymised, session_key
-from landfall.llm.quality import quality_scores
+from landfall.llm.quality import fit_quality, quality_scores
 from landfall.llm.sharding import interleaved_shards
 from landfall.llm.toxicity import toxicity_scores
 
@@ -139,6 +139,15 @@ def test_held_out_documents_are_told_apart(labelled, scores, label, cut):
     assert scores(none.select("doc_id", "text"), none).count() == 0
 
 
+def test_quality_learns_from_words():
+    """Both kinds of text, made up here, have words of the same lengths and signs."""
+    rng = random.Random(2)
+    kinds = [["".join(rng.choice("abcdefghijklmnop") for _ in range(5)) for _ in range(60)] for _ in range(2)]
+    texts = [" ".join(rng.choice(kinds[i % 2]) for _ in range(40)) for i in range(200)]
+    scores = fit_quality(texts[:100], [i % 2 for i in range(100)]).scores(texts[100:])
+    assert [int(s >= 0.5) for s in scores] == [i % 2 for i in range(100)]
+
+
 def test_quality_of_empty_texts_is_the_usual_one(labelled):
     sample = labelled.where("doc_id < 300 and (quality = 1 or doc_id % 2 = 0)")
     share = sample.selectExpr("avg(quality)").first()[0]
