@@ -31,8 +31,6 @@ ZERO = 24
 SLACK = 0.07
 #: Members of a bucket that one task compares with as many others.
 BLOCK = 1000
-#: Members of a bucket that one task sorts.
-PART = 100_000
 
 
 def registers(sets: list[np.ndarray]) -> np.ndarray:
@@ -121,20 +119,12 @@ def _between_groups(members: DataFrame, least: float) -> DataFrame:
     """Pairs of one bucket and different groups whose estimated similarity isn't below ``least``.
 
     ``members`` has key, band, id, component, n_shingles and sketch. Large buckets are
-    cut into blocks that meet in pairs, each in a task of its own. The members of a
-    bucket's largest group meet only those outside it, so a stray document costs one
-    more copy of the bucket. A pair is returned for the first band that it shares, once.
+    cut into blocks that meet in pairs, each in a task of its own; a pair is returned
+    for the first band that it shares, once.
     """
-    groups = members.groupBy("key", "component").count().groupBy("key").agg(
-        F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("all"))
-    blocks = groups.select("key", F.col("largest.component").alias("most"), F.ceil((F.col("all") - F.col("largest.count")) / BLOCK).cast("int").alias("few"),
-                           F.ceil(F.col("largest.count") / BLOCK).cast("int").alias("many"))
-    members = members.join(blocks, "key").withColumn("inside", F.col("component") == F.col("most"))
-    # The largest group's blocks are numbered after the others and don't meet each other.
-    place = F.xxhash64("id")
-    members = members.withColumn("own", F.when(F.col("inside"), F.col("few") + F.pmod(place, "many")).otherwise(F.pmod(place, "few")).cast("int"))
-    last = F.when(F.col("inside"), F.col("few")).otherwise(F.col("few") + F.col("many")) - 1
-    members = members.withColumn("met", F.explode(F.sequence(F.lit(0), last)))
+    blocks = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = members.join(blocks, "key").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    members = members.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = members.select("key", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"), (F.col("own") <= F.col("met")).alias("left"),
                              "band", "id", "component", "n_shingles", "sketch")
     apart = _most_apart(least + SLACK)
@@ -223,12 +213,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Rows that repeat an id are kept as rows, each by its own text.
 
     Documents with equal sets count as one class, whose sketch is compared once.
-    First each class is paired with its neighbour and the first member in its part of
-    every band's bucket, which joins most of a group with a number of pairs that grows
+    First each class is paired with its neighbour and the first member in every
+    band's bucket, which joins most of a group with a number of pairs that grows
     with its size alone. Then every pair in a bucket whose members still lie in
-    different groups is compared. A link between two groups is missed only if the two
-    sketches share no band at all: about 1 pair in 1,000 at a similarity of 0.8, 1 in
-    10,000 at 0.85.
+    different groups is compared. A link is missed only if its two sketches share no band
+    and no other links join their groups: by estimate fewer than 1 pair in 10,000 at a
+    similarity of 0.85, and about 1 in 1,000 at 0.8.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     rows = settled(sketches(source, words))
@@ -240,12 +230,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     keyed = keys.select("id", F.explode(F.arrays_zip(
         F.col("keys").alias("key"), F.array(*map(F.lit, range(bands))).alias("band"), F.concat(F.slice("keys", 2, bands - 1), F.slice("keys", 1, 1)).alias("next"))).alias("k"))
     keyed = keyed.select("id", "k.key", "k.band", "k.next")
-    shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.ceil(F.count("*") / PART).alias("parts"), F.count("*").alias("n")).where("n > 1")
-    keyed = keyed.join(shared, "key").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).repartition("key", "part")
-    order = Window.partitionBy("key", "part").orderBy("next", "id")
-    mates = settled(keyed.select("key", "band", "id", F.coalesce(F.lag("id").over(order), "low").alias("before"),
-                                 F.first("id").over(order).alias("head")))
-    pairs = mates.select("id", F.explode(F.array("before", "head")).alias("other"))
+    order = Window.partitionBy("key").orderBy("next", "id")
+    mates = settled(keyed.select(
+        "key", "band", "id", F.lag("id").over(order).alias("before"), F.lead("id").over(order).alias("after"),
+        F.first("id").over(order).alias("head")).where("before is not null or after is not null"))
+    pairs = mates.where("before is not null").select("id", F.explode(F.array("before", "head")).alias("other"))
     pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).where("a < b").distinct()
     least = percent / 100 - SLACK
     tried = settled(_likely(pairs, classes, least))

@@ -55,9 +55,8 @@ def test_groups_equal_all_pairs(spark, rows, percent):
     assert {r.doc_id: r.n_shingles for r in got} == {i: len(_sets(t)) for i, t, *_ in rows}
 
 
-def test_many_blocks_and_parts(spark, rows, monkeypatch):
+def test_many_blocks(spark, rows, monkeypatch):
     monkeypatch.setattr(near_duplicates_module, "BLOCK", 3)
-    monkeypatch.setattr(near_duplicates_module, "PART", 2)
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.doc_id: r.component_id for r in got} == _brute(rows, 80)
 
