@@ -7,6 +7,8 @@ row, one row per column, per part or per heavy key) ever reach the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,19 +52,16 @@ def distinct_values_window(df: DataFrame, column: str, ts: str, begin, end) -> D
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs and exact distinct non-NULL values (strings exact, decimals by value).
 
-    One aggregate over the table: Spark plans the per-column distinct counts
-    together (one expanded pass with partial aggregation before the shuffle),
-    values keep their own types, and only one row comes back.
+    Each column is counted by itself: a task reads that column alone and holds only
+    its distinct values, not those of all columns at once. Values keep their own types.
     """
-    cols = df.columns
-    row = df.agg(F.count(F.lit(1)).alias("_lf_n"),
-                 *[F.count(F.col(c)).alias(f"_lf_v{i}") for i, c in enumerate(cols)],
-                 *[F.countDistinct(F.col(c)).alias(f"_lf_d{i}") for i, c in enumerate(cols)])
-    return row.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("_lf_n").alias("row_count"),
-                 (F.col("_lf_n") - F.col(f"_lf_v{i}")).alias("null_count"),
-                 F.col(f"_lf_d{i}").alias("distinct_count"))
-        for i, c in enumerate(cols)])))
+    def counted(column: str) -> DataFrame:
+        values = df.groupBy(F.col(column).alias("_lf_v")).agg(F.count(F.lit(1)).alias("_lf_n"))
+        rows, nulls = F.sum("_lf_n"), F.sum(F.when(F.col("_lf_v").isNull(), F.col("_lf_n")))
+        return values.agg(F.coalesce(rows, F.lit(0)).alias("row_count"), F.coalesce(nulls, F.lit(0)).alias("null_count"),
+                          F.count("_lf_v").alias("distinct_count")).select(F.lit(column).alias("column_name"), "*")
+
+    return reduce(DataFrame.unionAll, map(counted, df.columns))
 
 
 def approx_cardinality(df: DataFrame, lg_k: int = 14) -> DataFrame:

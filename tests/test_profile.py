@@ -37,6 +37,15 @@ def test_split_bounds_cover_every_row(spark, sf_dir):
         assert abs(rank - k * n / 100) <= 0.005 * n
 
 
+def test_column_profile_counts_each_column_by_itself(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "A"), (None, "a "), (2, None), (2, None)], "k int, v string")
+    found = profile.column_profile(rows)
+    assert sorted(map(tuple, found.collect())) == [("k", 5, 1, 2), ("v", 5, 2, 3)]
+    assert sorted(map(tuple, profile.column_profile(rows.limit(0)).collect())) == [("k", 0, 0, 0), ("v", 0, 0, 0)]
+    # One pass over copies of every row, one for each column, would hold all columns' values in each task.
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_approx_cardinality_within_tolerance(spark, sf_dir):
     trades = read_table(spark, sf_dir, "src_trade")
     est = {r.column_name: r.estimate for r in profile.approx_cardinality(trades).collect()}
