@@ -37,6 +37,32 @@ def test_links_equal_all_pairs(spark, vectors, monkeypatch, block, cell):
     assert (got[905].n_links, got[906].component_id) == (1, 905)
 
 
+def test_evenly_spread_vectors_are_kept_once(spark, monkeypatch):
+    kept, settled = [], vectors_module.settled
+    monkeypatch.setattr(vectors_module, "settled", lambda df: kept.append(settled(df)) or kept[-1])
+    monkeypatch.setattr(vectors_module, "CELL_VECTORS", 20)
+    spread = np.random.default_rng(5).normal(size=(600, 64))
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(spread)], "vec_id long, embedding array<double>, label int")
+    assert near_duplicate_vectors(rows).where("n_links = 0").count() == 600
+    assert max(df.count() for df in kept) <= 600
+
+
+def test_a_large_group_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(vectors_module, "PRODUCTS", 50)
+    monkeypatch.setattr(vectors_module, "BLOCK", 25)
+    # A chain of small turns, so that only neighbours are linked, in mixed order.
+    order = np.random.default_rng(6).permutation(50)
+    rows = [(int(i), [float(np.cos(k * 0.15)), float(np.sin(k * 0.15)), k * 0.1], 1) for k, i in enumerate(order)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    x = np.array([v for _, v, _ in sorted(rows)])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = (x @ x.T >= 0.98) & ~np.eye(50, dtype=bool)
+    group = np.arange(50)
+    for _ in range(50):
+        group = np.minimum(group, np.where(near, group, 50).min(axis=1))
+    assert [(r.n_links, r.component_id) for r in sorted(got)] == [*zip(near.sum(axis=1), group)]
+
+
 def test_top_k_equals_all_products(spark, vectors):
     whole = [(i, np.floor(np.array(v) * 16).astype(int).tolist()) for i, v, _ in vectors]
     rows = spark.createDataFrame(whole + [(500, None)], "id long, vector array<long>")
