@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.common import returning_memory, settled, slices, table
-from landfall.llm.tokens import encoder, vocabulary
+from landfall.llm.tokens import TOGETHER, TOGETHER_BYTES, encoder, vocabulary
 
 #: Pieces of one length that are numbered together.
 NUMBERED = 1000
@@ -29,12 +29,12 @@ def token_pieces(docs: DataFrame, path: str, kind: str = "byte", end_id: int = 2
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches):
-        encode = encoder(path, kind).encode
+        encode_all = encoder(path, kind).encode_all
         for batch in batches:
-            for part in slices(batch, 1000, (1,)):
+            for part in slices(batch, TOGETHER, (1,), TOGETHER_BYTES):
                 out = []
-                for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = encode(text or "") + end
+                for key, ids in zip(part.column(0).to_pylist(), encode_all([t or "" for t in part.column(1).to_pylist()])):
+                    ids += end
                     n = len(ids) // 4
                     cuts = [0, *range((n - 1) % length + 1, n + 1, length)]
                     out += [(key, k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]

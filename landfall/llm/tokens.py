@@ -7,11 +7,13 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Pieces that each kind of vocabulary encodes independently of what surrounds them.
 PIECES = {
     "byte": r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+",
-    "word": r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+",
+    "word": r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+| ",
 }
 #: Texts with other characters are encoded as a whole: there the pieces might be cut elsewhere.
 _PLAIN = re.compile(r"[ -~\nÀ-ÿ]*")
@@ -19,8 +21,13 @@ _CHARACTERS = [*map(chr, range(32, 127)), "\n", *map(chr, range(192, 256))]
 #: Byte-level vocabularies spell each byte as one letter: those without a visible sign, in order, from 256 on.
 _SPELLED = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
 _SPELLING = {c: c.encode().decode("latin-1").translate(_SPELLED) for c in _CHARACTERS}
-#: Words, and pieces of words, that a Python worker remembers; further ones are encoded each time.
+#: Marks a text's first word, which has no space before it; no plain text has this character.
+_FIRST = "\0"
+_ALONE = _FIRST + "\n"
+#: Pieces of words that a Python worker remembers; further ones are encoded each time.
 REMEMBERED = 200_000
+#: Texts to encode together, at most: so many, of so many bytes.
+TOGETHER, TOGETHER_BYTES = 4000, 16 << 20
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -42,6 +49,11 @@ class _Remembered(dict):
         return made
 
 
+def _joined(offsets: pa.Array, parts: pa.Array) -> pa.Array:
+    """Join the parts between each two offsets."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), pa.scalar(b"", pa.large_binary()))
+
+
 class Encoder:
     """Encodes texts to little-endian 32-bit ids."""
 
@@ -54,30 +66,59 @@ class Encoder:
         self.model = self.tokenizer.model
         self.split, self.spaced = re.compile(PIECES[kind]).findall, kind == "byte"
         self.written = [k.to_bytes(4, "little") for k in range(1 + max(self.tokenizer.get_vocab().values()))]
-        self.pieces, self.words = _Remembered(self._piece), _Remembered(self._word)
+        self.pieces = _Remembered(self._piece)
+        if not self.spaced:
+            self.pieces[" "] = b""  # only parts words
 
     def _piece(self, piece: str) -> bytes:
         spelled = "".join(map(_SPELLING.__getitem__, piece))
         return b"".join([self.written[t.id] for t in self.model.tokenize(spelled)])
 
-    def _word(self, word: str) -> bytes:
-        return self._split(" " + word if self.spaced else word)
-
     def _split(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
+    def _words(self, words: list[str]) -> pa.Array:
+        """The ids of each word with a space before it. All are cut into pieces at once; a space begins each word."""
+        alone = {}
+        if self.spaced:  # here a space may join a line's end before it, and a text's first word has none
+            alone = {k: w for k, w in enumerate(words) if w[:1] in _ALONE}
+            for k in alone:
+                words[k] = "a"
+        pieces = self.split(" " + " ".join(words)) if words else []
+        starts = [k for k, piece in enumerate(pieces) if piece[0] == " "]
+        ids = list(map(self.pieces.__getitem__, pieces))
+        for k, word in alone.items():
+            ids[starts[k]] = self._split(word[1:] if word[:1] == _FIRST else " " + word)
+        return _joined(pa.array([*starts, len(pieces)], pa.int32()), pa.array(ids, pa.large_binary()))
+
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if not _PLAIN.fullmatch(text):
-            return self.whole(text)
-        if not self.spaced:
-            return b"".join(map(self.words.__getitem__, text.lower().split()))
-        if "  " in text:  # several spaces are one piece
-            return self._split(text)
-        first, *words = text.split(" ")
-        return self._split(first) + b"".join(map(self.words.__getitem__, words))
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. However often the texts have a word, it is looked up once."""
+        ids: list[bytes | None] = [None] * len(texts)
+        plain = []
+        for k, text in enumerate(texts):
+            if not _PLAIN.fullmatch(text):
+                ids[k] = self.whole(text)
+            elif self.spaced and "  " in text:  # several spaces are one piece
+                ids[k] = self._split(text)
+            else:
+                plain.append(k)
+        if self.spaced:
+            cut = [_FIRST + texts[k] for k in plain]
+        else:
+            cut = [texts[k].lower().replace("\n", " ") for k in plain]
+        words = pc.split_pattern(pa.array(cut, pa.large_string()), " ")
+        met = words.flatten().dictionary_encode()
+        known = self._words(met.dictionary.to_numpy(zero_copy_only=False).tolist())
+        joined = _joined(words.offsets, known.take(met.indices))
+        for k, found in zip(plain, joined.to_pylist()):
+            ids[k] = found
+        return ids
 
 
 @lru_cache(maxsize=2)

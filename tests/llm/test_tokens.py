@@ -28,6 +28,26 @@ def test_remembered_words_give_the_same_ids(name, kind):
     assert [encoder.encode(t) for t in texts] == [encoder.whole(t) for t in texts]
 
 
+@pytest.mark.parametrize("name, kind", [("byte_bpe_50k.json", "byte"), ("word_bpe_49k.json", "word")])
+def test_repeated_words_are_encoded_once(name, kind, monkeypatch):
+    monkeypatch.setattr("landfall.llm.tokens.REMEMBERED", 0)
+    encoder, calls = Encoder(vocabulary(name), kind), []
+    piece = encoder.pieces.make
+    encoder.pieces.make = lambda text: calls.append(text) or piece(text)
+    text = "some words, " * 500
+    assert encoder.encode(text) == encoder.whole(text)
+    assert len(calls) < 10
+
+
+@pytest.mark.parametrize("name, kind", [("byte_bpe_50k.json", "byte"), ("word_bpe_49k.json", "word")])
+def test_texts_encoded_together_keep_their_ids(name, kind):
+    encoder = Encoder(vocabulary(name), kind)
+    rng = random.Random(4)
+    texts = [t or "" for t in TEXTS] + ["".join(rng.choices(" \n.s'1é", k=rng.randint(0, 12))) for _ in range(3000)]
+    assert encoder.encode_all(texts) == [encoder.whole(t) for t in texts]
+    assert encoder.encode_all([]) == []
+
+
 @pytest.mark.parametrize("n", [0, 1, 300, 5000, 70_000])
 def test_blocks_round_trip(n):
     rng = np.random.default_rng(n)
