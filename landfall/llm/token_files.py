@@ -15,9 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.common import table
+from landfall.llm.common import slices, table
 from landfall.llm.range_coder import decode_block, encode_block
-from landfall.llm.tokens import encoder, vocabulary
+from landfall.llm.tokens import TOGETHER, TOGETHER_BYTES, encoder, vocabulary
 from landfall.session import scratch_path
 
 #: A block is closed once it has this many ids; a longer document makes a longer block.
@@ -34,7 +34,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, kind: str = "w
     """
 
     def run(batches):
-        encode = encoder(tokenizer, kind).encode
+        encode_all = encoder(tokenizer, kind).encode_all
         end = np.array([end_id], dtype="<u4").tobytes()
         part, block, keys, held, size = TaskContext.get().partitionId(), 0, [], [], 0
 
@@ -45,10 +45,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, kind: str = "w
                 pa.array([[len(x) // 4 for x in held]], pa.list_(pa.int64())), pa.array([size // 4], pa.int64()),
                 pa.array([ids], pa.binary())], ["part", "block", "doc_ids", "lengths", "n_tokens", "ids"])
 
-        for batch in batches:
-            for key, text in zip(batch.column(0), batch.column(1)):
-                held.append(encode(text.as_py() or "") + end)
-                keys.append(key.as_py())
+        for texts in (part for batch in batches for part in slices(batch, TOGETHER, (1,), TOGETHER_BYTES)):
+            for key, ids in zip(texts.column(0).to_pylist(), encode_all([t or "" for t in texts.column(1).to_pylist()])):
+                held.append(ids + end)
+                keys.append(key)
                 size += len(held[-1])
                 if size >= 4 * BLOCK_IDS:
                     yield closed()
