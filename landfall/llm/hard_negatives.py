op13_hard_negatives: search for rare anchors together

Symptom: Finding hard negatives took 1,583 CPU seconds per GB of vectors, most of them in Python.
Evidence: Parts of sixteen blocks held only some 330 anchors, and every part read all blocks again. Each window of scores of each anchor was searched by itself, and each vector's place on the curve was found twice, in a loop over its values.
Fix: Sixteens of blocks with few anchors now form one part of about 1,024 anchors, many windows are searched at once, and places are found once, before rows are grouped by id.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 317 -> 248 s, shuffle 0.33 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 102 MB; at 6 GB of input CPU 3251 -> 1638 s, shuffle 17.23 -> 8.18 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 250 -> 394 MB; with hot keys, at 0.6 GB of input CPU 266 -> 254 s, shuffle 0.24 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 103 -> 102 MB.

@@ -24,6 +24,10 @@ BLOCK_BITS = 10
 CURVE_DIMENSIONS, CURVE_BITS = 12, 5
 #: Zones that one task compares with a part of the anchors.
 ZONES = 4096
+#: Anchors that are searched for together, about; those of sixteen blocks always are.
+ANCHORS = 1024
+#: Windows of scores, or anchors, that are compared with many rows or zones at once.
+TOGETHER = 128
 
 
 def hilbert_place(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -58,23 +62,28 @@ def _curve_places(rows: DataFrame) -> Column:
     """Each vector's place on a curve through the dimensions that spread most over all rows."""
     spread = rows.select(F.posexplode("vector").alias("k", "x")).groupBy("k").agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("width"))
     axes = spread.orderBy(F.desc("width"), "k").limit(CURVE_DIMENSIONS).collect()
-    top = (1 << CURVE_BITS) - 1
+    top = float((1 << CURVE_BITS) - 1)
+
+    def cell(k: int, mean: float, width: float) -> Column:
+        value = (1 + (F.get("vector", F.lit(k)) - mean) / (2 * width or 1)) * top / 2
+        return F.coalesce(F.greatest(F.lit(0.0), F.least(F.lit(top), value)), F.lit(0.0)).cast("int")
 
     @F.pandas_udf("long")
-    def place(vectors: pd.Series) -> pd.Series:
-        cells = np.zeros((len(vectors), max(1, len(axes))), np.int64)
-        for i, v in enumerate(vectors):
-            for j, axis in enumerate(axes):
-                if axis["k"] < len(v):
-                    cells[i, j] = min(top, max(0, int((1 + (v[axis["k"]] - axis["mean"]) / (2 * axis["width"] or 1)) * top / 2)))
-        return pd.Series(hilbert_place(cells, CURVE_BITS))
+    def place(*cells: pd.Series) -> pd.Series:
+        return pd.Series(hilbert_place(np.column_stack(cells), CURVE_BITS))
 
-    return place("vector")
+    return place(*[cell(*axis) for axis in axes]) if axes else F.lit(0).cast("long")
 
 
 def write_blocks(rows: DataFrame, path: str) -> None:
-    """Write ``id, label, vector`` in blocks of neighbours on the Hilbert curve; vectors of one length lie together."""
-    rows = placed(rows.withColumn("group", F.size("vector")).withColumn("curve", _curve_places(rows)), "curve", "id")
+    """Write ``id, label, vector`` in blocks of neighbours on the Hilbert curve; vectors of one length lie together.
+
+    Of rows that repeat an id the smallest by label and vector counts.
+    """
+    # Places are found before rows are grouped, as the steps after a shuffle run twice when rows are put in order.
+    own = F.min(F.struct("label", "vector", "curve")).alias("own")
+    rows = rows.withColumn("curve", _curve_places(rows)).groupBy("id").agg(own).select("id", "own.*")
+    rows = placed(rows.withColumn("group", F.size("vector")), "curve", "id")
     rows.select("id", "label", "vector", F.col("group").alias("length"), F.shiftright("place", BLOCK_BITS).alias("block")).write.parquet(path)
 
 
@@ -90,23 +99,39 @@ def zone_maps(blocks: DataFrame) -> DataFrame:
         run, "length int, block long, least array<long>, most array<long>, labels array<long>")
 
 
-def _scores(asked: pd.DataFrame, rows: pd.DataFrame, same_label: bool):
-    """For up to 256 anchors at a time the scores of all rows; rows that an anchor may not take have none."""
-    ids, label = rows["id"].to_numpy(), rows["label"].to_numpy()
-    vectors = np.vstack(rows["vector"].to_numpy()).astype(np.float64).T
-    for at in range(0, len(asked), 256):
-        part = asked.iloc[at : at + 256]
-        scores = np.vstack(part["vector"].to_numpy()).astype(np.float64) @ vectors
-        scores[(part["id"].to_numpy()[:, None] == ids) | ((part["label"].to_numpy()[:, None] == label) != same_label)] = np.nan
-        yield part, ids, scores
-
-
-def _best(ids: np.ndarray, scores: np.ndarray, low: int, high: int, k: int) -> np.ndarray:
-    """Places of the k best rows with a score from low to high, ties to the smaller id."""
-    near = np.flatnonzero((scores >= low) & (scores <= high))
-    if len(near) > k:  # ties with the last one stay for the order by id
-        near = near[scores[near] >= np.partition(scores[near], -k)[-k]]
-    return near[np.lexsort((ids[near], -scores[near]))[:k]]
+def _reach(vectors: np.ndarray, least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest and largest inner product that each vector can have with any row of a zone."""
+    up, down = np.maximum(vectors, 0), np.minimum(vectors, 0)
+    return up @ least + down @ most, up @ most + down @ least
+
+
+def _best(asked: pd.DataFrame, rows: pd.DataFrame, k: int, same_label: bool) -> pd.DataFrame:
+    """For each anchor's windows, numbered through all anchors, the k best rows; ties go to the smaller id."""
+    of = np.repeat(np.arange(len(asked)), asked["lows"].map(len))
+    lows, highs, names = (np.concatenate(asked[c].to_numpy())[:, None] for c in ("lows", "highs", "names"))
+    anchors, vectors = (np.vstack(x["vector"].to_numpy(), dtype=np.float64) for x in (asked, rows))
+    (own_ids, own_labels), (ids, labels) = ((x["id"].to_numpy(), x["label"].to_numpy()) for x in (asked, rows))
+    lower, upper = _reach(anchors, vectors.min(axis=0)[:, None], vectors.max(axis=0)[:, None])
+    wanted = np.flatnonzero((upper[of] >= lows) & (lower[of] <= highs))
+    out = [np.zeros((3, 0), np.int64)]
+    for at in range(0, len(wanted), TOGETHER):
+        nth = wanted[at : at + TOGETHER]
+        who, back = np.unique(of[nth], return_inverse=True)
+        scores = anchors[who] @ vectors.T
+        scores[(own_ids[who, None] == ids) | ((own_labels[who, None] == labels) != same_label)] = np.nan
+        scores = scores[back]
+        fits = (scores >= lows[nth]) & (scores <= highs[nth])
+        many = np.flatnonzero(fits.sum(axis=1) > k)
+        if len(many):  # ties with the last one stay for the order by id
+            last = np.partition(np.where(fits[many], scores[many], -np.inf), -k, axis=1)[:, -k, None]
+            fits[many] &= scores[many] >= last
+        window, row = np.divmod(np.flatnonzero(fits), len(ids))
+        order = np.lexsort((ids[row], -scores[window, row], window))
+        order = order[np.arange(len(order)) - np.searchsorted(window, window) < k]
+        window, row = window[order], row[order]
+        out.append(np.stack([nth[window], ids[row], scores[window, row].astype(np.int64)]))
+    nth, found, score = np.hstack(out)
+    return pd.DataFrame({"nth": nth, "id": own_ids[of[nth]], "window": names[nth, 0], "found": found, "score": score})
 
 
 def _apart(df: DataFrame) -> DataFrame:
@@ -114,25 +139,38 @@ def _apart(df: DataFrame) -> DataFrame:
     return df.toDF(*df.columns)
 
 
-_ASKED = "part long, length int, block long, id long, label long, vector array<long>, windows array<struct<name: bigint, low: bigint, high: bigint>>"
+_ASKED = "part long, length int, block long, id long, label long, vector array<long>, names array<long>, lows array<long>, highs array<long>"
+
+
+def anchor_parts(anchors: DataFrame) -> DataFrame:
+    """Add the part that each anchor belongs to: anchors of neighbouring blocks, about ``ANCHORS`` of them.
+
+    Each part reads its blocks anew, so parts shouldn't be small where anchors are rare.
+    """
+    anchors, near = anchors.withColumn("near", F.shiftright("block", 4)), ["length", "near"]
+    of_length = Window.partitionBy("length")
+    counts = anchors.groupBy(*near).agg(F.count("*").alias("n")).select(
+        *near, (F.sum("n").over(of_length.orderBy("near")) - F.col("n")).alias("before"), F.sum("n").over(of_length).alias("all"))
+    parts = F.greatest(F.lit(1), F.round(F.col("all") / ANCHORS))
+    counts = settled(counts.select(*near, F.floor(F.col("before") * parts / F.col("all")).alias("part")))
+    return anchors.join(counts, near).drop("near")
 
 
 def best_in_windows(blocks: DataFrame, zones: DataFrame, asked: DataFrame, k: int, same_label: bool) -> DataFrame:
     """For each anchor and window of scores the k best rows of the anchor's label, or of all others.
 
     ``asked`` has the anchors with their home block, the part of neighbours that they
-    belong to, and windows (name, low, high). Returns id, window, rank, found and score.
+    belong to, and the names, lows and highs of their windows. Returns id, window, rank, found and score.
     The home block is searched first: where it holds k rows of a window, only blocks that
     may hold better ones are read. Scores are exact while they stay below 2**53.
     """
 
     def raise_lows(own: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        for part, ids, scores in _scores(own, rows, same_label) if len(own) else ():
-            for windows, row in zip(part["windows"], scores):
-                for w in windows:
-                    best = _best(ids, row, w["low"], w["high"], k)
-                    if len(best) == k:
-                        w["low"] = int(row[best[-1]])
+        if len(own):
+            best = _best(own, rows, k, same_label).groupby("nth")["score"].agg(["size", "min"])
+            best, lows = best[best["size"] == k], np.concatenate(own["lows"].to_numpy())
+            lows[best.index] = best["min"]
+            own["lows"] = pd.Series(np.split(lows, np.cumsum(own["lows"].map(len))[:-1]), own.index)
         return own
 
     home = ["length", "block"]
@@ -149,12 +187,12 @@ def best_in_windows(blocks: DataFrame, zones: DataFrame, asked: DataFrame, k: in
                 fits = np.array([label in x for x in maps["labels"]])
             else:
                 fits = ~(single[1] & (single[0] == label))
-            vectors = np.vstack(part["vector"].to_numpy()).astype(np.float64)
-            up, down = np.maximum(vectors, 0), np.minimum(vectors, 0)
-            upper, lower = up @ most + down @ least, up @ least + down @ most
-            for windows, high, low in zip(part["windows"], upper, lower):
-                for w in windows:
-                    read |= fits & (high >= w["low"]) & (low <= w["high"])
+            for at in range(0, len(part), TOGETHER):
+                some = part.iloc[at : at + TOGETHER]
+                reach = _reach(np.vstack(some["vector"].to_numpy(), dtype=np.float64), least, most)
+                for lows, highs, lower, upper in zip(some["lows"], some["highs"], *reach):
+                    for low, high in zip(lows, highs):
+                        read |= fits & (upper >= low) & (lower <= high)
         return pd.DataFrame({"part": own["part"].iloc[0], "length": maps["length"][read], "block": maps["block"][read]})
 
     groups = 1 + zones.count() // ZONES
@@ -166,13 +204,7 @@ def best_in_windows(blocks: DataFrame, zones: DataFrame, asked: DataFrame, k: in
         choose, "part long, length int, block long"))
 
     def search(own: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for part, ids, scores in _scores(own, rows, same_label):
-            for anchor, windows, row in zip(part["id"], part["windows"], scores):
-                for w in windows:
-                    best = _best(ids, row, w["low"], w["high"], k)
-                    out += zip([anchor] * len(best), [w["name"]] * len(best), ids[best].tolist(), row[best].astype(int).tolist())
-        return pd.DataFrame(out, columns=["id", "window", "found", "score"])
+        return _best(own, rows, k, same_label).drop(columns="nth")
 
     key = ["part", "length", "block"]
     own = asked.drop("block").join(chosen, ["part", "length"]).groupBy(*key)
@@ -200,17 +232,17 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negat
     whole = F.col("id").isNotNull() & F.col("label").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull())
     rows = rows.select(F.col("id").cast("long"), F.col("label").cast("long"), F.col("vector").cast("array<long>")).where(whole)
     path = scratch_path(spark, "vector-blocks")
-    write_blocks(rows.groupBy("id").agg(F.min(F.struct("label", "vector")).alias("own")).select("id", "own.*"), path)
+    write_blocks(rows, path)
     blocks = spark.read.parquet(path)
     zones = settled(zone_maps(blocks))
 
-    # Anchors of sixteen blocks that follow one another on the curve are searched for together.
-    anchors = blocks.where(is_anchor).withColumn("part", F.shiftright("block", 4))
-    every = F.array(F.struct(F.lit(0).cast("long").alias("name"), F.lit(-(1 << 62)).alias("low"), F.lit(1 << 62).alias("high")))
-    near = settled(best_in_windows(blocks, zones, anchors.withColumn("windows", every), positives, True))
+    anchors = anchor_parts(blocks.where(is_anchor))
+    every = [F.array(F.lit(x).cast("long")).alias(name) for name, x in (("names", 0), ("lows", -(1 << 62)), ("highs", 1 << 62))]
+    near = settled(best_in_windows(blocks, zones, anchors.select("*", *every), positives, True))
 
-    of_score = F.struct(F.col("score").alias("name"), F.expr(f"(score * {low} + 99) div 100").alias("low"), F.expr(f"score * {high} div 100").alias("high"))
-    windows = near.where("score >= 0").groupBy("id").agg(F.collect_set(of_score).alias("windows"))
+    windows = near.where("score >= 0").groupBy("id").agg(F.collect_set("score").alias("names")).select(
+        "id", "names", F.expr(f"transform(names, x -> (x * {low} + 99) div 100)").alias("lows"),
+        F.expr(f"transform(names, x -> x * {high} div 100)").alias("highs"))
     far = best_in_windows(blocks, zones, anchors.join(windows, "id"), negatives, False)
     near = near.select("id", F.col("score").alias("window"), F.col("found").alias("positive_id"))
     return near.join(far, ["id", "window"]).select(

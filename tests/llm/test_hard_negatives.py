@@ -54,5 +54,25 @@ def test_blocks_out_of_reach_are_not_read(spark, monkeypatch):
     assert all(low == high for low, _, high, _ in zones)
 
 
+def test_rare_anchors_share_a_part(spark, monkeypatch):
+    monkeypatch.setattr(mining, "ANCHORS", 8)
+    blocks = spark.range(640).select("id", F.lit(2).alias("length"), F.expr("id div 4").alias("block"))  # ten times sixteen blocks
+
+    def parts(anchors):
+        return sorted(r["count"] for r in mining.anchor_parts(anchors).groupBy("part").count().collect())
+
+    assert parts(blocks) == [64] * 10
+    assert parts(blocks.where("id % 16 = 0")) == [8] * 5
+    assert parts(blocks.where("id % 128 = 0")) == [5]
+    assert parts(blocks.where("id < 0")) == []
+
+
+def test_smallest_of_rows_with_one_id_counts(spark):
+    rows = [(0, 1, [4, 4]), (1, 1, [5, 5]), (2, 2, [4, 3]), (3, 2, [3, 3])]
+    again = [(2, 2, [9, 9]), (2, 3, [1, 1]), (0, 1, [4, 4])]
+    got = mining.hard_negatives(spark.createDataFrame(again + rows, ROWS), F.col("id") % 5 == 0).collect()
+    assert sorted(map(tuple, got)) == expected(rows, 5) != []
+
+
 def test_empty_table(spark):
     assert mining.hard_negatives(spark.createDataFrame([], ROWS), F.col("id") % 5 == 0).count() == 0
