op13_hard_negatives: choose among equal scores without sorting them

Symptom: Where many vectors are equal, all rows of a block tie for each anchor, and all of them were sorted to keep three.
Evidence: Searching one block of 1,024 equal vectors for 1,024 anchors took 0.21 to 0.25 seconds of CPU.
Fix: Rows are put in order of id once for each block, so the first of the tied rows can be taken as they stand.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 317 -> 248 s, shuffle 0.33 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 102 MB; at 6 GB of input CPU 3251 -> 1638 s, shuffle 17.23 -> 8.18 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 250 -> 394 MB; with hot keys, at 0.6 GB of input CPU 266 -> 254 s, shuffle 0.24 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 103 -> 102 MB.

@@ -107,6 +107,7 @@ def _reach(vectors: np.ndarray, least: np.ndarray, most: np.ndarray) -> tuple[np
 
 def _best(asked: pd.DataFrame, rows: pd.DataFrame, k: int, same_label: bool) -> pd.DataFrame:
     """For each anchor's windows, numbered through all anchors, the k best rows; ties go to the smaller id."""
+    rows = rows.sort_values("id")
     of = np.repeat(np.arange(len(asked)), asked["lows"].map(len))
     lows, highs, names = (np.concatenate(asked[c].to_numpy())[:, None] for c in ("lows", "highs", "names"))
     anchors, vectors = (np.vstack(x["vector"].to_numpy(), dtype=np.float64) for x in (asked, rows))
@@ -122,13 +123,11 @@ def _best(asked: pd.DataFrame, rows: pd.DataFrame, k: int, same_label: bool) ->
         scores = scores[back]
         fits = (scores >= lows[nth]) & (scores <= highs[nth])
         many = np.flatnonzero(fits.sum(axis=1) > k)
-        if len(many):  # ties with the last one stay for the order by id
+        if len(many):
             last = np.partition(np.where(fits[many], scores[many], -np.inf), -k, axis=1)[:, -k, None]
-            fits[many] &= scores[many] >= last
+            above, tied = fits[many] & (scores[many] > last), fits[many] & (scores[many] == last)
+            fits[many] = above | tied & (np.cumsum(tied, axis=1) <= k - above.sum(axis=1, keepdims=True))
         window, row = np.divmod(np.flatnonzero(fits), len(ids))
-        order = np.lexsort((ids[row], -scores[window, row], window))
-        order = order[np.arange(len(order)) - np.searchsorted(window, window) < k]
-        window, row = window[order], row[order]
         out.append(np.stack([nth[window], ids[row], scores[window, row].astype(np.int64)]))
     nth, found, score = np.hstack(out)
     return pd.DataFrame({"nth": nth, "id": own_ids[of[nth]], "window": names[nth, 0], "found": found, "score": score})
